@@ -114,4 +114,6 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     db = name.split(".")[0] if "." in name else None
     target = f"{_ident(db)}.`{short}`" if db else f"`{short}`"
     spark.sql(f"ALTER TABLE {_ident(staging)} RENAME TO {target}")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {_ident(name)} RECOVER PARTITIONS")
     return spark.table(name)

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from sirenworks.functions.common import usable_delay
 from sirenworks.functions.dates import strict_day
+from sirenworks.operators.graph import bipartite_components
 from sirenworks.operators.grouping import most_common
 from sirenworks.plans.sql_fragments import DAY, USABLE
 from sirenworks.sources.tables import on_calls
@@ -202,7 +203,24 @@ SELECT address, count(DISTINCT call_number) AS n_calls FROM fire_calls WHERE add
 GROUP BY address ORDER BY n_calls DESC, address ASC LIMIT 20
 """
 
+def incident_call_groups(calls: DataFrame) -> DataFrame:
+    """Groups of calls linked through shared incident numbers, followed transitively.
+
+    group_id is the smallest call number in the group and group_size the
+    number of calls in it; a call without links is a group of one.
+    """
+    nodes = calls.where(F.col("call_number").isNotNull()).select("call_number").distinct()
+    links = (
+        calls.where(F.col("call_number").isNotNull() & F.col("incident_number").isNotNull())
+        .select("call_number", "incident_number")
+        .distinct()
+    )
+    comps = bipartite_components(nodes, links, "call_number", "incident_number")
+    return comps.select("call_number", F.col("label").alias("group_id"), F.col("size").alias("group_size"))
+
+
 run_call_level_rollup = on_calls(call_level_rollup)
+run_incident_call_groups = on_calls(incident_call_groups)
 run_units_per_call_distribution = on_calls(units_per_call_distribution)
 run_unit_workload_by_year = on_calls(unit_workload_by_year)
 run_multi_alarm_calls = on_calls(multi_alarm_calls)

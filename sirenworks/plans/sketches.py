@@ -50,10 +50,9 @@ def approx_heavy_hitter_addresses(calls: DataFrame, phi: float = 0.002, eps: flo
     spills beyond it; the counts are exact, which meets the ``eps`` bound with
     no error. Only addresses at or above ``(phi - eps) * N`` are kept.
     """
-    n_total = calls.agg(F.count(F.lit(1)).alias("N"))
+    n_total = calls.count()
     counts = calls.where(F.col("address").isNotNull()).groupBy("address").agg(F.count(F.lit(1)).alias("est_rows"))
-    threshold = n_total.select((F.col("N") * F.lit(phi - eps)).alias("_min"))
-    return counts.join(F.broadcast(threshold), F.col("est_rows") >= F.col("_min")).select("address", "est_rows")
+    return counts.where(F.col("est_rows") >= F.lit((phi - eps) * n_total))
 
 
 def stratified_sample_calls(calls: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:

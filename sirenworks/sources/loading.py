@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sirenworks.functions.dates import strict_day
 from sirenworks.operators import catalog
+from sirenworks.plans.sql_fragments import DAY
 from sirenworks.schema import CALL_FIELDS, CALLS_SCHEMA, select_calls
 from sirenworks.sources import feed
 from sirenworks.sources.tables import read_calls, read_feed_lines, read_updates
@@ -155,6 +156,9 @@ def full_reload_calls(
     return LoadReport(name, rows_read, rows_stored, extra={"shared_view": f"global_temp.{shared_view}", "cached_view": cached_view})
 
 
+FULL_RELOAD_CALLS_SQL = "SELECT * FROM fire_calls"
+
+
 def run_full_reload_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the calls table from a tables folder and return the stored table."""
     report = full_reload_calls(spark, read_calls(spark, tables_dir))
@@ -185,6 +189,9 @@ def partition_calls_by_year(
     return LoadReport(name, rows_read, rows_stored, extra={"rows_per_year": per_year})
 
 
+PARTITION_CALLS_BY_YEAR_SQL = f"SELECT *, CAST(year({DAY}) AS INTEGER) AS call_year FROM fire_calls"
+
+
 def run_partition_calls_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition the calls of a tables folder by year and return the stored table."""
     report = partition_calls_by_year(spark, read_calls(spark, tables_dir))
@@ -236,6 +243,20 @@ def upsert_call_updates(
     return LoadReport(name, n, n, extra={"applied_table": f"{name}_applied_feed"})
 
 
+_COLS = ", ".join(CALL_FIELDS)
+UPSERT_CALL_UPDATES_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT feed_seq, lower(trim(op)) AS op, update_ts, {_COLS} FROM call_updates
+  WHERE lower(trim(op)) IN ('upsert', 'delete')),
+w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY update_ts DESC, feed_seq DESC) AS rn FROM c)
+  WHERE rn = 1)
+SELECT {_COLS} FROM fire_calls f WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.row_id = f.row_id)
+UNION ALL
+SELECT {_COLS} FROM w WHERE op = 'upsert'
+"""
+
+
 def run_upsert_call_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge a tables folder's correction feed into its calls and return the stored table."""
     report = upsert_call_updates(spark, read_calls(spark, tables_dir), read_updates(spark, tables_dir))
