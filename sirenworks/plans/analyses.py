@@ -151,11 +151,12 @@ WHERE year(d) = 2018 GROUP BY week ORDER BY n_calls DESC, week ASC
 
 
 def calls_per_week_as_written(calls: DataFrame, year: int = 2018) -> DataFrame:
-    """The weekly count as the original notebook computes it, kept for comparison.
+    """The weekly count under the pattern ``yyyy-mm-dd``, kept to compare with earlier results.
 
-    Its date pattern reads the month as minutes, so every day lands in
-    January: the week is that of January D (D the day of the month), rows are
-    kept by a lenient date cast, and the quietest week is listed first.
+    In that pattern ``mm`` means minutes, so the month is ignored and every
+    day lands in January: the week is that of January D (D the day of the
+    month). Rows are kept by a lenient date cast, and the quietest week is
+    listed first. ``calls_per_week`` is the corrected count.
     """
     day = lenient_day("call_date")
     january = F.make_date(F.year(day), F.lit(1), F.dayofmonth(day))
