@@ -18,8 +18,7 @@ ISO_DAY_PATTERN = "yyyy-MM-dd"
 ISO_DAY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONTH_FIRST_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 # available_dttm: MM/dd/yyyy hh:mm:ss with AM or PM (12-hour clock).
-CLOCK_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
-CLOCK_PATTERN = "MM/dd/yyyy hh:mm:ss a"
+CLOCK_REGEX = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
 # What a plain string-to-date cast accepts: year, 1-2 digit month and day, then
 # optionally a time after a space or 'T'.
 LENIENT_DAY_REGEX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
@@ -58,10 +57,22 @@ def is_month_first_date(c: Column | str) -> Column:
 
 
 def clock_timestamp(c: Column | str) -> Column:
-    """``available_dttm`` as a timestamp without time zone; NULL when it does not fit."""
+    """``available_dttm`` as a timestamp without time zone; NULL when it does not fit.
+
+    The fields are taken from the text and assembled directly, so the result
+    does not depend on the session time zone (no hour is lost or shifted on
+    daylight-saving days). Hours run 01 to 12; 12 AM is midnight.
+    """
     c = as_col(c)
-    parsed = F.try_to_timestamp(c, F.lit(CLOCK_PATTERN)).cast("timestamp_ntz")
-    return F.when(c.rlike(CLOCK_REGEX), parsed)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(c, CLOCK_REGEX, i).cast("int")
+
+    hour12, minute, second = part(4), part(5), part(6)
+    pm = F.regexp_extract(c, CLOCK_REGEX, 7) == "PM"
+    hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
+    ok = c.rlike(CLOCK_REGEX) & hour12.between(1, 12) & (minute <= 59) & (second <= 59)
+    return F.when(ok, F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, minute, second))
 
 
 def month_text(day: Column) -> Column:

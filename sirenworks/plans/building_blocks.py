@@ -75,6 +75,7 @@ FILTER_EQUALS_EXPR_SQL = f"SELECT row_id, call_date FROM fire_calls WHERE year({
 
 
 def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rows of the calls table, counted."""
     return R.count_rows(_calls(spark, tables_dir))
 
 
@@ -82,6 +83,7 @@ COUNT_ROWS_SQL = "SELECT count(*) AS n_rows FROM fire_calls"
 
 
 def count_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL call types, counted exactly."""
     return R.count_distinct(_calls(spark, tables_dir), "call_type")
 
 
@@ -89,6 +91,7 @@ COUNT_DISTINCT_SQL = "SELECT count(DISTINCT call_type) AS n_distinct FROM fire_c
 
 
 def count_distinct_expr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct call years (a computed value), counted exactly."""
     return R.count_distinct(_calls(spark, tables_dir), F.year(strict_day("call_date")))
 
 
@@ -96,6 +99,7 @@ COUNT_DISTINCT_EXPR_SQL = f"SELECT count(DISTINCT year({DAY})) AS n_distinct FRO
 
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (zip code, neighborhood) pairs, NULL kept as a value."""
     return R.distinct_rows(_calls(spark, tables_dir), ["zipcode", "neighborhood"])
 
 
@@ -111,6 +115,7 @@ GROUP_COUNT_SQL = "SELECT call_type, count(call_type) AS n FROM fire_calls GROUP
 
 
 def group_count_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-NULL call types counted per (zip code, call type); a NULL key part forms a group."""
     return R.group_count(_calls(spark, tables_dir), ["zipcode", "call_type"], "call_type")
 
 
@@ -127,6 +132,7 @@ GROUP_COUNT_EXPR_SQL = f"SELECT CAST(weekofyear({DAY}) AS INTEGER) AS week, coun
 
 
 def agg_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of the non-NULL alarm levels."""
     return _calls(spark, tables_dir).agg(F.sum("num_alarms").alias("total_alarms"))
 
 
@@ -134,6 +140,7 @@ AGG_SUM_SQL = "SELECT CAST(sum(num_alarms) AS BIGINT) AS total_alarms FROM fire_
 
 
 def agg_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of the non-NULL delays, in double precision."""
     return _calls(spark, tables_dir).agg(F.avg(F.col("delay").cast("double")).alias("avg_delay"))
 
 
@@ -141,6 +148,7 @@ AGG_AVG_SQL = "SELECT avg(CAST(delay AS DOUBLE)) AS avg_delay FROM fire_calls"
 
 
 def agg_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least non-NULL delay."""
     return _calls(spark, tables_dir).agg(F.min("delay").alias("min_delay"))
 
 
@@ -148,6 +156,7 @@ AGG_MIN_SQL = "SELECT min(delay) FILTER (WHERE true) AS min_delay FROM fire_call
 
 
 def agg_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest non-NULL delay (NaN counts as greatest)."""
     return _calls(spark, tables_dir).agg(F.max("delay").alias("max_delay"))
 
 
@@ -203,6 +212,7 @@ def to_date_default(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's call year, NULL without a day."""
     return _calls(spark, tables_dir).select("row_id", F.year(strict_day("call_date")).alias("year"))
 
 
@@ -210,6 +220,7 @@ DATE_YEAR_SQL = f"SELECT row_id, CAST(year({DAY}) AS INTEGER) AS year FROM fire_
 
 
 def date_week_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's ISO week of the call day, NULL without a day."""
     return _calls(spark, tables_dir).select("row_id", F.weekofyear(strict_day("call_date")).alias("week"))
 
 
@@ -295,7 +306,7 @@ def reset_database(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_parquet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The created table has the 28-column schema and no rows; creating it again keeps it."""
+    """A created table has the 28-column schema, takes the calls, and creating it again keeps them."""
     catalog.open_database(spark, PRIVATE_DB)
     name = f"{PRIVATE_DB}.created"
     spark.sql(f"DROP TABLE IF EXISTS {name}")

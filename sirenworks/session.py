@@ -12,6 +12,9 @@ import os
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Bumped whenever a job changes the layout of its state or outputs, so new code
+# never resumes from a checkpoint written by an older layout.
+LAYOUT_VERSION = 1
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -45,7 +48,7 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     When the job reads a given source folder, its name carries a short digest of
     that path, so runs over different inputs never share state.
     """
-    base = checkpoint_dir(spark).rstrip("/") + "/sirenworks/" + job
+    base = checkpoint_dir(spark).rstrip("/") + f"/sirenworks/v{LAYOUT_VERSION}/" + job
     if source is not None:
         base += "/" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return base
