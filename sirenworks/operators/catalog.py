@@ -15,9 +15,29 @@ def _ident(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _path_holds_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+
+
 def create_database(spark: SparkSession, db: str) -> None:
-    """Create a database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(db)}")
+    """Create a database unless it exists.
+
+    When the catalog does not know the database but its default folder
+    already holds files (left by an application whose catalog is gone), the
+    database gets a folder of its own for this application instead, so its
+    tables never mix with, or delete, files this catalog does not know.
+    """
+    if spark.catalog.databaseExists(db):
+        return
+    default = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + f"/{db}.db"
+    if _path_holds_files(spark, default):
+        app = spark.sparkContext.applicationId.replace("/", "_").replace(":", "_")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(db)} LOCATION '{default}_{app}'")
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(db)}")
 
 
 def drop_schema(spark: SparkSession, db: str) -> None:
@@ -26,26 +46,14 @@ def drop_schema(spark: SparkSession, db: str) -> None:
 
 
 def reset_database(spark: SparkSession, db: str) -> None:
-    """Drop a database with all its tables and files, then create it empty.
-
-    The database is created first so that the drop, which removes its
-    directory, also removes files left there by an earlier application whose
-    catalog entries are gone.
-    """
-    create_database(spark, db)
+    """Drop a database with all its tables through the catalog, then create it empty."""
     spark.sql(f"DROP DATABASE IF EXISTS {_ident(db)} CASCADE")
     create_database(spark, db)
 
 
 def open_database(spark: SparkSession, db: str) -> None:
-    """Make a database ready for this application's jobs.
-
-    A database this catalog does not know yet is reset, so that a table
-    created in it never collides with files an earlier application left in
-    its location. A known database is left as it is.
-    """
-    if not spark.catalog.databaseExists(db):
-        reset_database(spark, db)
+    """Make a database ready for a job: create it unless the catalog knows it, keep it otherwise."""
+    create_database(spark, db)
 
 
 def create_parquet_table(spark: SparkSession, name: str, schema: T.StructType) -> bool:

@@ -18,6 +18,7 @@ from sirenworks.operators.grouping import most_common
 from sirenworks.operators.joins import broadcast_if_small
 from sirenworks.plans.sql_fragments import DAY, collapsed as collapsed_sql, normal
 from sirenworks.schema import CALL_FIELDS
+from sirenworks.session import checkpoint_dir
 from sirenworks.sources.tables import on_calls, on_calls_and_zones
 
 
@@ -231,6 +232,20 @@ def _minutes(ts: pd.Series) -> pd.Series:
     return (ts.astype("int64") / 60e9).where(ts.notna())
 
 
+def delivery_order(calls: DataFrame) -> list:
+    """Columns that give the stored (delivery) order of rows.
+
+    For a frame read from files these are the file path and the row's index
+    within the file, which do not depend on how Spark splits the input; for
+    any other frame, the generated row id, which follows partition order.
+    """
+    try:
+        calls.select("_metadata.file_path", "_metadata.row_index").schema
+        return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    except Exception:
+        return [F.lit("").alias("_file"), F.monotonically_increasing_id().alias("_row")]
+
+
 def late_arriving_rows(calls: DataFrame, tolerance_minutes: float = 60.0) -> DataFrame:
     """Rows delivered well after rows of later calls, with how late they are.
 
@@ -241,27 +256,35 @@ def late_arriving_rows(calls: DataFrame, tolerance_minutes: float = 60.0) -> Dat
     event time is more than ``tolerance_minutes`` behind its frontier; the gap
     sizes the watermark a streaming job needs.
 
-    The scan runs per input partition in two distributed passes: first each
+    The rows (four narrow columns) are range-partitioned in delivery order and
+    checkpointed, then scanned per partition in two distributed passes: first each
     partition reports its last nine event times, then every partition scans
     its rows seeded with the tail of the partitions before it. Only those
     tails, nine values per partition, pass through the driver.
     """
     spark = calls.sparkSession
-    events = calls.select(
-        "row_id", "call_number", clock_timestamp("available_dttm").alias("available_ts"), F.spark_partition_id().alias("_part")
+    order = delivery_order(calls)
+    events = calls.select("row_id", "call_number", clock_timestamp("available_dttm").alias("available_ts"), *order)
+    n_parts = max(1, spark.sparkContext.defaultParallelism)
+    ordered = (
+        events.repartitionByRange(n_parts, "_file", "_row")
+        .sortWithinPartitions("_file", "_row")
+        .select("row_id", "call_number", "available_ts", F.spark_partition_id().alias("_part"))
     )
+    checkpoint_dir(spark)
+    ordered = ordered.checkpoint()
 
     def tails(batches):
-        part, last, seq = None, pd.Series(dtype="float64"), 0
+        part, last = None, pd.Series(dtype="float64")
         for pdf in batches:
             if pdf.empty:
                 continue
             part = int(pdf["_part"].iloc[0])
             last = pd.concat([last, _minutes(pdf["available_ts"])], ignore_index=True).iloc[-FRONTIER_ROWS:]
         if part is not None:
-            yield pd.DataFrame({"part": part, "seq": range(seq, seq + len(last)), "minute": last.values})
+            yield pd.DataFrame({"part": part, "seq": range(len(last)), "minute": last.values})
 
-    tail_rows = events.mapInPandas(tails, _TAIL_SCHEMA).collect()
+    tail_rows = ordered.mapInPandas(tails, _TAIL_SCHEMA).collect()
     by_part: dict[int, list[float]] = {}
     for r in sorted(tail_rows, key=lambda r: (r["part"], r["seq"])):
         by_part.setdefault(r["part"], []).append(r["minute"])
@@ -289,7 +312,7 @@ def late_arriving_rows(calls: DataFrame, tolerance_minutes: float = 60.0) -> Dat
             out["lateness_minutes"] = gap[late].values
             yield out
 
-    return events.mapInPandas(scan, LATE_SCHEMA)
+    return ordered.mapInPandas(scan, LATE_SCHEMA)
 
 
 run_date_parse_failures = on_calls(date_parse_failures)

@@ -40,3 +40,29 @@ def test_late_rows_match_a_single_scan(spark, sf001):
     frontier = minutes.shift(1).rolling(9, min_periods=1).median()
     expected = t[(frontier - minutes) > 60]
     assert sorted(got.row_id) == sorted(expected.row_id)
+
+
+def test_late_rows_follow_file_order_across_files(spark, odd, scratch):
+    """Several files of different sizes: the order is by file, then by row within the file."""
+    import os
+
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    base = read_calls(spark, odd)
+    ranked = base.withColumn("_k", F.row_number().over(Window.orderBy(F.monotonically_increasing_id())))
+    cuts = [0, 3000, 3500, 12000, 10**9]
+    path = f"{scratch}/late_multi"
+    files = []
+    for i in range(len(cuts) - 1):
+        folder = f"{path}/chunk={i}"
+        chunk = ranked.where((F.col("_k") > cuts[i]) & (F.col("_k") <= cuts[i + 1])).orderBy("_k").drop("_k")
+        chunk.coalesce(1).write.mode("overwrite").parquet(folder)
+        files += [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.endswith(".parquet")]
+    got = Q.late_arriving_rows(spark.read.parquet(*files).select(*base.columns)).toPandas()
+    t = pd.concat([pq.read_table(f, columns=["row_id", "available_dttm"]).to_pandas() for f in sorted(files)], ignore_index=True)
+    ts = pd.to_datetime(t.available_dttm, format="%m/%d/%Y %I:%M:%S %p", errors="coerce")
+    minutes = ts.astype("int64").where(ts.notna()) / 6e10
+    frontier = minutes.shift(1).rolling(9, min_periods=1).median()
+    expected = t[(frontier - minutes) > 60]
+    assert sorted(got.row_id) == sorted(expected.row_id)
