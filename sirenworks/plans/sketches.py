@@ -95,7 +95,13 @@ def weekly_units_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
+def approx_distinct_units_per_week(calls: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct units per week (Monday start), merged from the daily sketches."""
+    return weekly_units_from_sketches(daily_unit_sketches(calls, lg_k))
+
+
 run_approx_distinct_call_types_by_zip = on_calls(approx_distinct_call_types_by_zip)
+run_approx_distinct_units_per_week = on_calls(approx_distinct_units_per_week)
 run_approx_delay_quantiles = on_calls(approx_delay_quantiles)
 run_approx_heavy_hitter_addresses = on_calls(approx_heavy_hitter_addresses)
 run_stratified_sample_calls = on_calls(stratified_sample_calls)

@@ -62,7 +62,7 @@ def load_calls_csv(spark: SparkSession, lines: DataFrame, database: str = "dispa
     catalog.create_parquet_table(spark, name, CALLS_SCHEMA)
     bound = feed.bind_records(lines)
     rows = feed.typed_calls(bound.records)
-    rows_read = bound.records.count()
+    rows_read = feed.record_lines(lines).count()
     catalog.insert_select(rows, name, overwrite=True)
     stored = spark.table(name)
     rows_stored = stored.count()
