@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sirenworks.functions.dates import iso_week, iso_weekday, month_text, strict_day
+from sirenworks.functions.dates import clock_timestamp, iso_week, iso_weekday, month_text, strict_day
 from sirenworks.plans.sql_fragments import DAY
 from sirenworks.sources.tables import on_calls
 
@@ -174,6 +174,31 @@ SELECT day, n_calls, mean_28, sd_28, (n_calls - mean_28) / sd_28 AS z FROM z
 WHERE k = 28 AND sd_28 > 0 AND (n_calls - mean_28) / sd_28 >= 3
 """
 
+def dispatches_by_hour_of_day(calls: DataFrame) -> DataFrame:
+    """Dispatch rows and distinct calls per ISO weekday and hour of the day a unit became free.
+
+    Shows when units are busiest in the week, for staffing; rows whose
+    availability time does not parse are left out.
+    """
+    ts = clock_timestamp("available_dttm")
+    return (
+        calls.select("call_number", ts.alias("ts"))
+        .where(F.col("ts").isNotNull())
+        .groupBy(iso_weekday(F.to_date("ts")).alias("weekday"), F.hour("ts").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n_dispatches"), F.count_distinct("call_number").alias("n_calls"))
+    )
+
+
+DISPATCHES_BY_HOUR_OF_DAY_SQL = """
+SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_dispatches,
+  count(DISTINCT call_number) AS n_calls
+FROM (SELECT call_number,
+        CASE WHEN regexp_matches(available_dttm, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$')
+          THEN try_strptime(available_dttm, '%m/%d/%Y %I:%M:%S %p') END AS ts FROM fire_calls) t
+WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+run_dispatches_by_hour_of_day = on_calls(dispatches_by_hour_of_day)
 run_daily_call_volume = on_calls(daily_call_volume)
 run_calls_per_month_by_type = on_calls(calls_per_month_by_type)
 run_yearly_calls_by_neighborhood = on_calls(yearly_calls_by_neighborhood)
