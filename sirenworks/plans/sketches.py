@@ -7,7 +7,7 @@ gives the same sample whatever the partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenworks.functions.common import usable_delay
@@ -55,19 +55,33 @@ def approx_heavy_hitter_addresses(calls: DataFrame, phi: float = 0.002, eps: flo
     return counts.where(F.col("est_rows") >= F.lit((phi - eps) * n_total))
 
 
+def _unit_hash(*cols: Column) -> Column:
+    """A uniform number in [0, 1) from a 64-bit hash of the columns."""
+    h = F.xxhash64(*cols)
+    return (F.abs(h % (1 << 53))).cast("double") / float(1 << 53)
+
+
 def stratified_sample_calls(calls: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of rows, independent within every call type.
 
-    Each copy of a row gets its own draw: identical rows are counted, and copy
-    i of a row is kept when a 64-bit hash of (row, i, seed) falls below the
-    fraction. Since copies are indistinguishable, the kept bag depends only on
-    the data and the seed, not on partitioning or row order.
+    Each row, copies included, is kept when a 64-bit hash of its position in
+    the input (file path and row index) and the seed falls below the
+    fraction: no shuffle, no grouping, and the same files and seed give the
+    same sample however Spark splits them. A frame not read from files has
+    no such position; its identical rows are then counted and copy i of a
+    row is kept when the hash of (row, i, seed) falls below the fraction,
+    which depends only on the data and the seed.
     """
     cols = calls.columns
+    try:
+        calls.select("_metadata.file_path", "_metadata.row_index").schema
+        u = _unit_hash(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(seed))
+        return calls.where(u < fraction).select(*cols)
+    except Exception:
+        pass
     counted = calls.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_i"))
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in cols], F.col("_i"), F.lit(seed))
-    u = (F.abs(h % (1 << 53))).cast("double") / float(1 << 53)
+    u = _unit_hash(*[F.col(f"`{c}`") for c in cols], F.col("_i"), F.lit(seed))
     return copies.where(u < fraction).select(*cols)
 
 

@@ -83,3 +83,29 @@ def test_stratified_sample_bounds_and_repeatable(calls):
     out = s1.groupBy(*cols).count().withColumnRenamed("count", "n_out")
     joined = out.join(inp, [out[c].eqNullSafe(inp[c]) for c in cols], "left")
     assert joined.where("n_in IS NULL OR n_out > n_in").count() == 0
+
+
+def test_sample_does_not_depend_on_input_splits(spark, odd):
+    first = sorted(map(repr, map(tuple, S.stratified_sample_calls(read_calls(spark, odd), 0.1, seed=9).collect())))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64KB")
+    try:
+        calls = read_calls(spark, odd)
+        assert calls.rdd.getNumPartitions() > 1
+        second = sorted(map(repr, map(tuple, S.stratified_sample_calls(calls, 0.1, seed=9).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert first == second
+
+
+def test_sample_of_an_in_memory_frame_draws_each_copy(spark):
+    from tests.rows import calls_frame
+
+    # Made-up rows for the test: one row repeated 4000 times and one other row.
+    rows = [{"row_id": "same", "call_number": 1, "unit_id": "E1", "call_type": "Alarm"}] * 4000
+    rows.append({"row_id": "other", "call_number": 2, "unit_id": "E2", "call_type": None})
+    df = calls_frame(spark, rows)
+    sample = S.stratified_sample_calls(df, 0.1, seed=3)
+    n_same = sample.where("row_id = 'same'").count()
+    assert abs(n_same - 400) <= 4 * math.sqrt(4000 * 0.1 * 0.9) + 1
+    assert n_same == S.stratified_sample_calls(df.repartition(7), 0.1, seed=3).where("row_id = 'same'").count()
