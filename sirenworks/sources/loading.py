@@ -137,21 +137,24 @@ def full_reload_calls(
 ) -> LoadReport:
     """Rebuild the dispatch database and its calls table from raw rows, repeatably.
 
-    Drops and recreates the database through the catalog, creates the table,
-    publishes the rows as a view every session can read, releases the cached
-    view before the table changes, truncates and inserts all rows, checks the
-    stored count, and caches the table again lazily.
+    Releases the cached view before the table changes, drops and recreates
+    the database through the catalog, creates the table, truncates it and
+    inserts all rows, checks the stored count against the input count,
+    publishes the table as a view every session of the application can read,
+    and caches the table again lazily.
     """
     catalog.drop_view(spark, cached_view)
     catalog.reset_database(spark, database)
     name = f"{database}.{table}"
     catalog.create_parquet_table(spark, name, CALLS_SCHEMA)
-    shared = catalog.global_temp_view(select_calls(calls), shared_view)
-    rows_read = shared.count()
+    rows = select_calls(calls)
+    rows_read = rows.count()
     catalog.truncate_table(spark, name)
-    catalog.insert_select(shared, name)
-    rows_stored = spark.table(name).count()
+    catalog.insert_select(rows, name)
+    stored = spark.table(name)
+    rows_stored = stored.count()
     _require_equal(rows_read, rows_stored, name)
+    catalog.global_temp_view(stored, shared_view)
     catalog.cache_lazy_table(spark, cached_view, name)
     return LoadReport(name, rows_read, rows_stored, extra={"shared_view": f"global_temp.{shared_view}", "cached_view": cached_view})
 
