@@ -18,7 +18,7 @@ ISO_DAY_PATTERN = "yyyy-MM-dd"
 ISO_DAY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONTH_FIRST_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 # available_dttm: MM/dd/yyyy hh:mm:ss with AM or PM (12-hour clock).
-CLOCK_REGEX = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
+CLOCK_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
 # What a plain string-to-date cast accepts: year, 1-2 digit month and day, then
 # optionally a time after a space or 'T'.
 LENIENT_DAY_REGEX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
@@ -41,9 +41,10 @@ def strict_day(c: Column | str, fmt: str = ISO_DAY_PATTERN) -> Column:
 def lenient_day(c: Column | str) -> Column:
     """The day a plain string-to-date cast gives: ``yyyy-M-d`` with an optional time."""
     c = as_col(c)
-    y = F.regexp_extract(c, LENIENT_DAY_REGEX, 1)
-    m = F.regexp_extract(c, LENIENT_DAY_REGEX, 2)
-    d = F.regexp_extract(c, LENIENT_DAY_REGEX, 3)
+    date_part = F.substring_index(F.substring_index(c, " ", 1), "T", 1)
+    y = F.substring_index(date_part, "-", 1)
+    m = F.substring_index(F.substring_index(date_part, "-", 2), "-", -1)
+    d = F.substring_index(date_part, "-", -1)
     text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     return F.when(c.rlike(LENIENT_DAY_REGEX), F.try_to_date(text, ISO_DAY_PATTERN))
 
@@ -59,20 +60,20 @@ def is_month_first_date(c: Column | str) -> Column:
 def clock_timestamp(c: Column | str) -> Column:
     """``available_dttm`` as a timestamp without time zone; NULL when it does not fit.
 
-    The fields are taken from the text and assembled directly, so the result
-    does not depend on the session time zone (no hour is lost or shifted on
-    daylight-saving days). Hours run 01 to 12; 12 AM is midnight.
+    One anchored pattern check, then the fixed-width fields are cut out by
+    position and assembled directly, so the result does not depend on the
+    session time zone (no hour is lost or shifted on daylight-saving days).
+    Hours run 01 to 12; 12 AM is midnight.
     """
     c = as_col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, CLOCK_REGEX, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
 
-    hour12, minute, second = part(4), part(5), part(6)
-    pm = F.regexp_extract(c, CLOCK_REGEX, 7) == "PM"
-    hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
+    hour12, minute, second = part(12, 2), part(15, 2), part(18, 2)
+    hour = (hour12 % 12) + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
     ok = c.rlike(CLOCK_REGEX) & hour12.between(1, 12) & (minute <= 59) & (second <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, minute, second))
+    return F.when(ok, F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), hour, minute, second))
 
 
 def month_text(day: Column) -> Column:

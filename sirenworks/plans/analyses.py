@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenworks.functions.common import with_parsed
 from sirenworks.functions.dates import ISO_DAY_PATTERN, iso_week, lenient_day, strict_day
 from sirenworks.plans.sql_fragments import DAY
 from sirenworks.sources.tables import on_calls
@@ -133,11 +134,14 @@ def calls_per_week(
     Late-December days can fall in ISO week 1. ``fmt`` and ``ascending``
     exist to reproduce other readings; the defaults answer the question.
     """
-    day = strict_day("call_date", fmt)
     order = F.asc("n_calls") if ascending else F.desc("n_calls")
+    keep = ["call_date", "call_year"] if "call_year" in calls.columns else ["call_date"]
+    dated = with_parsed(calls.select(*keep), day=strict_day("call_date", fmt))
+    if "call_year" in calls.columns and fmt == ISO_DAY_PATTERN:
+        dated = dated.where(F.col("call_year") == year)
     return (
-        calls.where(in_year(calls, year, fmt))
-        .groupBy(iso_week(day).alias("week"))
+        dated.where(F.year("day") == year)
+        .groupBy(iso_week(F.col("day")).alias("week"))
         .agg(F.count(F.lit(1)).alias("n_calls"))
         .orderBy(order, F.asc("week"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sirenworks.functions.common import ratio, usable_delay
+from sirenworks.functions.common import ratio, usable_delay, with_parsed
 from sirenworks.functions.dates import month_text, strict_day
 from sirenworks.operators.grouping import nearest_rank_percentiles
 from sirenworks.plans.analyses import in_year
@@ -25,10 +25,10 @@ def _usable():
 
 def delay_stats_by_neighborhood(calls: DataFrame) -> DataFrame:
     """Per neighborhood (as stored, NULL a group) and year: rows, usable delays, mean, least, greatest."""
-    day = strict_day("call_date")
     return (
-        calls.where(day.isNotNull())
-        .groupBy("neighborhood", F.year(day).alias("year"))
+        with_parsed(calls, day=strict_day("call_date"))
+        .where(F.col("day").isNotNull())
+        .groupBy("neighborhood", F.year("day").alias("year"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count(_usable()).alias("n_delays"),
@@ -92,10 +92,10 @@ DELAY_PERCENTILES_BY_CALL_TYPE_SQL = _nearest_rank_sql(
 
 def response_sla_by_battalion_month(calls: DataFrame, minutes: float = 5) -> DataFrame:
     """Share of usable delays at most ``minutes`` per battalion and month (yyyy-MM)."""
-    day = strict_day("call_date")
     return (
-        calls.where(day.isNotNull() & F.col("battalion").isNotNull() & usable_delay())
-        .groupBy("battalion", month_text(day).alias("month"))
+        with_parsed(calls.where(F.col("battalion").isNotNull() & usable_delay()), day=strict_day("call_date"))
+        .where(F.col("day").isNotNull())
+        .groupBy("battalion", month_text(F.col("day")).alias("month"))
         .agg(
             F.count(F.lit(1)).alias("n_delays"),
             F.count(F.when(F.col("delay") <= minutes, 1)).alias("n_within"),
@@ -183,10 +183,10 @@ def monthly_delay_trend(calls: DataFrame) -> DataFrame:
     The window runs over one row per month, so it is small whatever the size
     of the table.
     """
-    day = strict_day("call_date")
     monthly = (
-        calls.where(day.isNotNull() & usable_delay())
-        .groupBy(month_text(day).alias("month"))
+        with_parsed(calls.where(usable_delay()), day=strict_day("call_date"))
+        .where(F.col("day").isNotNull())
+        .groupBy(month_text(F.col("day")).alias("month"))
         .agg(F.count(F.lit(1)).alias("n_delays"), F.avg(F.col("delay").cast("double")).alias("avg_delay"))
     )
     w = Window.orderBy("month")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sirenworks.functions.common import with_parsed
 from sirenworks.functions.dates import clock_timestamp, is_month_first_date, strict_day
 from sirenworks.functions.text import collapsed, normal_form
 from sirenworks.operators.grouping import most_common
@@ -162,13 +163,12 @@ WHERE zipcode IS NOT NULL AND neighborhood IS NOT NULL AND NOT EXISTS (
 
 def available_before_call(calls: DataFrame) -> DataFrame:
     """Rows whose unit was recorded free on a date before the call's own day (clock errors)."""
-    day = strict_day("call_date")
-    ts = clock_timestamp("available_dttm")
-    return (
-        calls.select("row_id", day.alias("day"), ts.alias("available_ts"))
-        .where(F.col("day").isNotNull() & F.col("available_ts").isNotNull())
-        .where(F.to_date("available_ts") < F.col("day"))
+    parsed = with_parsed(
+        calls.select("row_id", "call_date", "available_dttm"),
+        day=strict_day("call_date"),
+        available_ts=clock_timestamp("available_dttm"),
     )
+    return parsed.where(F.to_date("available_ts") < F.col("day")).select("row_id", "day", "available_ts")
 
 
 AVAILABLE_BEFORE_CALL_SQL = f"""

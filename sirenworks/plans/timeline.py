@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sirenworks.functions.common import with_parsed
 from sirenworks.functions.dates import clock_timestamp, iso_week, iso_weekday, month_text, strict_day
 from sirenworks.plans.sql_fragments import DAY
 from sirenworks.sources.tables import on_calls
 
 
 def _with_day(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("day", strict_day("call_date")).where(F.col("day").isNotNull())
+    return with_parsed(calls, day=strict_day("call_date")).where(F.col("day").isNotNull())
 
 
 def daily_call_volume(calls: DataFrame) -> DataFrame:
@@ -180,9 +181,8 @@ def dispatches_by_hour_of_day(calls: DataFrame) -> DataFrame:
     Shows when units are busiest in the week, for staffing; rows whose
     availability time does not parse are left out.
     """
-    ts = clock_timestamp("available_dttm")
     return (
-        calls.select("call_number", ts.alias("ts"))
+        with_parsed(calls.select("call_number", "available_dttm"), ts=clock_timestamp("available_dttm"))
         .where(F.col("ts").isNotNull())
         .groupBy(iso_weekday(F.to_date("ts")).alias("weekday"), F.hour("ts").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_dispatches"), F.count_distinct("call_number").alias("n_calls"))

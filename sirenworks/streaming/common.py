@@ -67,6 +67,22 @@ def event_time(col: str = "available_dttm"):
     return clock_timestamp(col).cast("timestamp")
 
 
+def table_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern to stream one stored table from.
+
+    A table stored as a single ``<table>.parquet`` file is picked out of its
+    folder by name; a table stored as a folder of part files is streamed
+    from that folder.
+    """
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return tables_dir, f"{table}.parquet"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id, replacing what an earlier attempt wrote."""
     (
@@ -96,6 +112,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        text = str(err)
+        if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "Unable to infer schema" in text:
             return spark.createDataFrame([], schema)
         raise
