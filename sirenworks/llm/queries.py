@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenworks.llm import language_id, token_store, toxicity
+from sirenworks.llm import decontamination, language_id, token_store, toxicity
 from sirenworks.llm.texts import crc32_fold
 from sirenworks.session import checkpoint_dir
 from sirenworks.sources.tables import read_table
@@ -56,3 +56,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is."""
     return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    found = decontamination.find_benchmark(docs.select("doc_id", "text"), benchmark)
+    n_hit = decontamination.hit_words()
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def run_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document shares with the benchmark."""
+    return benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -25,8 +25,14 @@ def crc32_fold(column: str, folds: int) -> Column:
 
 
 def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """``rows`` rows of a frame by the order of their hashed key: the same rows on every run."""
-    return df.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(rows)
+    """``rows`` rows of a frame by the order of their hashed key: the same rows on every run.
+
+    Only about twice as many rows as wanted leave the tasks, however many tasks there are.
+    """
+    place = F.xxhash64(F.col(key).cast("string"))
+    share = min(1.0, 2 * rows / max(df.count(), 1))
+    few = df if share == 1.0 else df.where(place < int((share - 0.5) * 2**64))
+    return few.orderBy(place, key).limit(rows)
 
 
 def with_fields(
