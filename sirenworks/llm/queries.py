@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenworks.llm import decontamination, language_id, token_store, toxicity
+from sirenworks.llm import decontamination, language_id, mixing, sharding, simhash, token_store, toxicity
 from sirenworks.llm.texts import crc32_fold
 from sirenworks.session import checkpoint_dir
 from sirenworks.sources.tables import read_table
@@ -75,3 +75,44 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def run_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document shares with the benchmark."""
     return benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """How often a mix of all sources takes each document."""
+    mixed = mixing.mix_sources(docs.select("doc_id", "text", "source"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def run_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of all sources takes each document."""
+    return mix_documents(read_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """Every document's shard and its place there; shards hold about the same number of bytes."""
+    placed = sharding.assign_shards(docs.select("doc_id", "text"), shards)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def run_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard and its place there."""
+    return shard_documents(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Every document's fingerprint and the smallest document id among its near-duplicates."""
+    found = simhash.group_near_duplicates(docs.select("doc_id", "text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
