@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenworks.llm import decontamination, language_id, mixing, sharding, simhash, token_store, toxicity
+from sirenworks.llm import decontamination, embedding_dedup, html_text, language_id, mixing, sharding, simhash, token_store, toxicity
 from sirenworks.llm.texts import crc32_fold
 from sirenworks.session import checkpoint_dir
 from sirenworks.sources.tables import read_table
@@ -116,3 +116,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def run_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def run_linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicates among the embeddings of each label."""
+    return embedding_dedup.link_vectors(read_table(spark, tables_dir, "embeddings"))
