@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenworks.llm import decontamination, embedding_dedup, html_text, language_id, mixing, sharding, simhash, token_store, toxicity
+from sirenworks.llm import decontamination, embedding_dedup, html_text, language_id, language_model, mixing, sharding, simhash, token_store, toxicity
 from sirenworks.llm.texts import crc32_fold
 from sirenworks.session import checkpoint_dir
 from sirenworks.sources.tables import read_table
@@ -126,3 +126,15 @@ def run_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicates among the embeddings of each label."""
     return embedding_dedup.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def score_language(docs: DataFrame) -> DataFrame:
+    """How likely every document is under a language model learned from six folds of seven."""
+    held_out = crc32_fold("doc_id", 7) == 2
+    found = language_model.score_texts(docs, docs.where(~held_out).select("text"))
+    return found.select("doc_id", held_out.alias("held_out"), *(c for c in found.columns if c != "doc_id"))
+
+
+def run_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model of the corpus."""
+    return score_language(read_table(spark, tables_dir, "documents"))
