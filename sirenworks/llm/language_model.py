@@ -45,6 +45,8 @@ ROWS = 4096
 KINDS = 4
 ROUNDS = 2
 BATCH = 2048
+# Summed weights stay within what a 32-bit exponential can hold.
+MOST_LOGIT = 60
 RATE = 0.15
 HELD_WORDS = 500_000
 # Parts in which weights travel to be averaged.
@@ -148,29 +150,41 @@ def _features(sequence: np.ndarray, at: np.ndarray, feature: np.ndarray) -> np.n
     return np.stack([one, ROWS + two, 2 * ROWS + three, 3 * ROWS + pair])
 
 
-def _log_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log-probabilities of all classes from the feature rows; the last row of weights is always on."""
-    sums = weights[rows[0]]
+def _exponentials(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Summed weights of all classes and their exponentials; the last row of weights is always on."""
+    sums = np.take(weights, rows[0], axis=0)
     for kind in rows[1:]:
-        sums += weights[kind]
+        sums += np.take(weights, kind, axis=0)
     sums += weights[-1]
-    sums -= sums.max(axis=1, keepdims=True)
-    return sums - np.log(np.exp(sums).sum(axis=1, keepdims=True))
+    np.clip(sums, -MOST_LOGIT, MOST_LOGIT, out=sums)
+    return sums, np.exp(sums)
 
 
-def _update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step over a batch, with a rate for each row of weights that falls with its use."""
-    slope = np.exp(_log_chances(weights, rows))
+def _log_chance(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each given class's probability."""
+    sums, raised = _exponentials(weights, rows)
+    return sums[np.arange(len(classes)), classes] - np.log(raised.sum(axis=1))
+
+
+def _update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray, kind: int) -> None:
+    """One gradient step over a batch for one kind of feature.
+
+    The rate of each row of weights falls with its use. Kinds take turns: summing up slopes
+    by row costs more than the probabilities do.
+    """
+    slope = _exponentials(weights, rows)[1]
+    slope /= slope.sum(axis=1, keepdims=True)
     slope[np.arange(len(classes)), classes] -= 1
-    for kind in rows:
-        order = np.argsort(kind)
-        distinct, starts = np.unique(kind[order], return_index=True)
-        step = np.add.reduceat(slope[order], starts)
-        squares[distinct] += (step**2).mean(axis=1)
-        weights[distinct] -= RATE * step / np.sqrt(squares[distinct] + 1e-6)[:, None]
-    step = slope.sum(axis=0)
-    squares[-1] += (step**2).mean()
-    weights[-1] -= RATE * step / np.sqrt(squares[-1] + 1e-6)
+    order = np.argsort(rows[kind])
+    in_order = rows[kind][order]
+    ends = np.flatnonzero(np.append(in_order[1:] != in_order[:-1], True))
+    sums = np.cumsum(np.take(slope, order, axis=0), axis=0)
+    for row, step in (
+        (in_order[ends], np.diff(sums[ends], axis=0, prepend=np.float32(0))),
+        (np.array([len(weights) - 1]), sums[-1:]),
+    ):
+        squares[row] += np.einsum("ij,ij->i", step, step) / CLASSES
+        weights[row] -= step * (RATE / np.sqrt(squares[row]))[:, None]
 
 
 def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
@@ -184,7 +198,7 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarr
         start = spark.sparkContext.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, own, seen = shared.value, start.value.copy(), 0
+            known, own, seen, turns = shared.value, start.value.copy(), 0, 0
             numbers = Numbers(zip(known.words, range(len(known.words)), strict=True))
             squares = np.full(len(own), 1.0, dtype=np.float32)
             for batch in slices(batches, 128):
@@ -193,7 +207,8 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarr
                 rows, classes = _features(sequence, at, known.feature), known.token_class[sequence[at]]
                 seen += len(at)
                 for i in range(0, len(at), BATCH):
-                    _update(own, squares, rows[:, i : i + BATCH], classes[i : i + BATCH])
+                    _update(own, squares, rows[:, i : i + BATCH], classes[i : i + BATCH], turns % KINDS)
+                    turns += 1
             if seen:
                 flat = np.pad(own.ravel(), (0, length * PARTS - own.size)).reshape(PARTS, length)
                 yield pa.RecordBatch.from_pydict(
@@ -240,11 +255,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             classes = known.token_class[tokens]
             chance = np.empty(len(at))
             for i in range(0, len(at), BATCH):
-                found = _log_chances(weights, _features(sequence, at[i : i + BATCH], known.feature))
-                chance[i : i + BATCH] = found[np.arange(len(found)), classes[i : i + BATCH]]
+                rows = _features(sequence, at[i : i + BATCH], known.feature)
+                chance[i : i + BATCH] = _log_chance(weights, rows, classes[i : i + BATCH])
             sizes = np.array([len(t) + 1 for t in texts])
             starts = np.cumsum(sizes) - sizes
-            rare = [Counter(w for w in t if w not in numbers) for t in texts]
+            others = (tokens >= len(known.words)) & (tokens < known.end)
+            cuts = np.searchsorted(np.flatnonzero(others), [*starts, len(tokens)])
+            within = (np.flatnonzero(others) - np.repeat(starts, np.diff(cuts))).tolist()
+            rare = [
+                Counter([text[i] for i in within[a:b]]) for text, a, b in zip(texts, cuts, cuts[1:], strict=False)
+            ]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column(0),
