@@ -33,7 +33,7 @@ WINDOW = 10
 # Every so many positions of the sequence, the position of its suffix is kept.
 SAMPLED = 8
 # Words of training text in one shard.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 400_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -48,7 +48,9 @@ class WaveletTree:
         self.levels = []
         for bit in range(bits - 1, -1, -1):
             ones = ((symbols >> bit) & 1).astype(bool)
-            self.levels.append((bit, np.concatenate([[0], np.cumsum(ones)]), len(symbols) - int(ones.sum())))
+            before = np.zeros(len(symbols) + 1, dtype=np.int32)
+            np.cumsum(ones, out=before[1:])
+            self.levels.append((bit, before, len(symbols) - int(before[-1])))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
 
     def rank(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -141,16 +143,16 @@ def _phrases(items: list[tuple], window: int) -> tuple[dict[bytes, int], np.ndar
     return number, phrases, np.array([len(p) for p in holders], dtype=np.int64), [sorted(h, key=str) for h in holders.values()]
 
 
-def _search_shard(texts: list[list[bytes]], number: dict, phrases: np.ndarray, sizes: np.ndarray) -> list[tuple]:
-    """For each text its merged spans of hit words and the phrases that occur in it."""
+def _search_shard(texts: list[np.ndarray], most: int, phrases: np.ndarray, sizes: np.ndarray) -> list[tuple]:
+    """For each text, given as word numbers, its merged spans of hit words and the phrases that occur in it."""
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
     # Documents are kept apart by a separator before each.
     starts = np.concatenate([[0], np.cumsum(lengths + 1)])
     words = np.zeros(starts[-1], dtype=np.int64)
     for start, text in zip(starts[:-1].tolist(), texts, strict=True):
-        words[start + 1 : start + 1 + len(text)] = [number.get(w, 0) for w in text]
+        words[start + 1 : start + 1 + len(text)] = text
     kept = np.flatnonzero((words > 0) | np.append(words[1:] > 0, False))
-    index = FMIndex(words[kept], len(number))
+    index = FMIndex(words[kept], most)
     low, high = index.search(phrases, sizes)
     counts = high - low
     which = np.repeat(np.arange(len(phrases)), np.maximum(counts, 0))
@@ -197,18 +199,20 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
         number, phrases, sizes, holders = shared.value
         for column in columns:
             out: list[dict] = []
-            shard: list[list[bytes]] = []
+            shard: list[np.ndarray] = []
             held = 0
 
-            def search(shard: list[list[bytes]], out: list[dict]) -> None:
-                for words, (spans, which) in zip(shard, _search_shard(shard, number, phrases, sizes), strict=True):
+            def search(shard: list[np.ndarray], out: list[dict]) -> None:
+                for words, (spans, which) in zip(
+                    shard, _search_shard(shard, len(number), phrases, sizes), strict=True
+                ):
                     names = sorted({item for k in which for item in holders[k]})
                     out.append(
                         {"n_words": len(words), "spans": [{"from": a, "to": b} for a, b in spans], "items": names}
                     )
 
             for value in column:
-                words = words_of(value.as_py())
+                words = np.array([number.get(w, 0) for w in words_of(value.as_py())], dtype=np.int32)
                 if shard and held + len(words) > SHARD_WORDS:
                     search(shard, out)
                     shard, held = [], 0

@@ -37,7 +37,7 @@ from tokenizers import Tokenizer
 from sirenworks.llm.texts import hashed_sample, slices
 
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 SAMPLE_DOCUMENTS = 1000
 DICTIONARY_BYTES = 64 * 1024
 BLOCK_BYTES = 1 << 20
