@@ -194,9 +194,8 @@ def host_templates(tokens: DataFrame) -> DataFrame:
     )
     article = F.col("token").rlike(r"/(article|main)(\[[^/]*\])?$")
     has_article = F.max(article).over(Window.partitionBy("host"))
-    # Slots are the innermost places of a class that all text of the page shares, so only outer ones are kept.
     slot = F.when(~constant & (article | ~has_article), F.col("token"))
-    return valid.select("host", slot.alias("slot"), F.when(constant, F.col("token")).alias("constant")).groupBy("host").agg(
+    return valid.select("host", slot.alias("slot"), F.when(constant & ~has_article, F.col("token")).alias("constant")).groupBy("host").agg(
         F.collect_set("slot").alias("slots"), F.collect_set("constant").alias("constants")
     )
 
