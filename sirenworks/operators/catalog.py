@@ -46,9 +46,15 @@ def drop_schema(spark: SparkSession, db: str) -> None:
 
 
 def reset_database(spark: SparkSession, db: str) -> None:
-    """Drop a database with all its tables through the catalog, then create it empty."""
+    """Drop a database with all its tables through the catalog, then create it empty.
+
+    Creating it once more before the last drop makes the catalog own, and so discard, what an
+    earlier application left in the database's folder.
+    """
     spark.sql(f"DROP DATABASE IF EXISTS {_ident(db)} CASCADE")
-    create_database(spark, db)
+    spark.sql(f"CREATE DATABASE {_ident(db)}")
+    spark.sql(f"DROP DATABASE {_ident(db)} CASCADE")
+    spark.sql(f"CREATE DATABASE {_ident(db)}")
 
 
 def open_database(spark: SparkSession, db: str) -> None:
@@ -108,20 +114,24 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     """Write a frame as a managed Parquet table, replacing any table of that name.
 
     The rows are written to a staging table first and swapped in through the
-    catalog, so a frame that reads the old table can replace it.
+    catalog, so a frame that reads the old table can replace it. The old table keeps
+    existing under another name until the new one has taken its place; a job that was
+    stopped in between leaves one of the two, and the next call puts the old one back first.
     """
     spark = df.sparkSession
-    staging = f"{name}__staging"
+    staging, old = f"{name}__staging", f"{name}__old"
+    if spark.catalog.tableExists(old) and not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {_ident(old)} RENAME TO {_ident(name)}")
     spark.sql(f"DROP TABLE IF EXISTS {_ident(staging)}")
     writer = df.write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
-    short = name.split(".")[-1]
-    db = name.split(".")[0] if "." in name else None
-    target = f"{_ident(db)}.`{short}`" if db else f"`{short}`"
-    spark.sql(f"ALTER TABLE {_ident(staging)} RENAME TO {target}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE IF EXISTS {_ident(old)}")
+        spark.sql(f"ALTER TABLE {_ident(name)} RENAME TO {_ident(old)}")
+    spark.sql(f"ALTER TABLE {_ident(staging)} RENAME TO {_ident(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {_ident(old)}")
     if partition_by:
         spark.sql(f"ALTER TABLE {_ident(name)} RECOVER PARTITIONS")
     return spark.table(name)

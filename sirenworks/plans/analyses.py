@@ -26,9 +26,16 @@ from sirenworks.sources.tables import on_calls
 DEFAULT_ZIPS = (94102, 94103)
 
 
+def _year_text(year: int) -> Column:
+    """The texts between which every ``yyyy-MM-dd`` day of a year lies. Parquet skips row groups by this range."""
+    return F.col("call_date").between(f"{year:04d}-01-01", f"{year:04d}-12-31")
+
+
 def in_year(calls: DataFrame, year: int, fmt: str = ISO_DAY_PATTERN) -> Column:
     """Predicate: the row's call day falls in the calendar year."""
     cond = F.year(strict_day("call_date", fmt)) == year
+    if fmt == ISO_DAY_PATTERN:
+        cond = _year_text(year) & cond
     if "call_year" in calls.columns and fmt == ISO_DAY_PATTERN:
         cond = (F.col("call_year") == year) & cond
     return cond
@@ -136,7 +143,8 @@ def calls_per_week(
     """
     order = F.asc("n_calls") if ascending else F.desc("n_calls")
     keep = ["call_date", "call_year"] if "call_year" in calls.columns else ["call_date"]
-    dated = with_parsed(calls.select(*keep), day=strict_day("call_date", fmt))
+    rows = calls.select(*keep)
+    dated = with_parsed(rows.where(_year_text(year)) if fmt == ISO_DAY_PATTERN else rows, day=strict_day("call_date", fmt))
     if "call_year" in calls.columns and fmt == ISO_DAY_PATTERN:
         dated = dated.where(F.col("call_year") == year)
     return (
@@ -165,7 +173,7 @@ def calls_per_week_as_written(calls: DataFrame, year: int = 2018) -> DataFrame:
     day = lenient_day("call_date")
     january = F.make_date(F.year(day), F.lit(1), F.dayofmonth(day))
     return (
-        calls.where(F.year(day) == year)
+        calls.where(F.col("call_date").startswith(f"{year:04d}-") & (F.year(day) == year))
         .groupBy(iso_week(january).alias("week"))
         .agg(F.count(F.lit(1)).alias("n_calls"))
         .orderBy(F.asc("n_calls"), F.asc("week"))

@@ -67,7 +67,8 @@ FILTER_IN_LIST_SQL = "SELECT row_id, zipcode FROM fire_calls WHERE zipcode IN (9
 
 def filter_equals_expr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose call year is 2018."""
-    calls = _calls(spark, tables_dir)
+    # The range of texts reaches the scan; the expression decides.
+    calls = _calls(spark, tables_dir).where(F.col("call_date").between("2018-01-01", "2018-12-31"))
     return R.filter_equals_expr(calls, F.year(strict_day("call_date")), 2018).select("row_id", "call_date")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from sirenworks.functions.common import ratio, usable_delay, with_parsed
 from sirenworks.functions.dates import month_text, strict_day
 from sirenworks.operators.grouping import nearest_rank_percentiles
+from sirenworks.operators.joins import broadcast_if_small
 from sirenworks.plans.analyses import in_year
 from sirenworks.plans.sql_fragments import DAY, USABLE
 from sirenworks.sources.tables import on_calls
@@ -143,7 +144,7 @@ def delay_outliers_by_call_type(calls: DataFrame, factor: float = 3.0) -> DataFr
     )
     return (
         usable.select("row_id", "call_type", "delay")
-        .join(fences, "call_type")
+        .join(broadcast_if_small(fences), "call_type")
         .where(F.col("delay") > F.col("upper_fence"))
         .select("row_id", "call_type", "delay", "upper_fence")
     )

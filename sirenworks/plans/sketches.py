@@ -64,21 +64,11 @@ def _unit_hash(*cols: Column) -> Column:
 def stratified_sample_calls(calls: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of rows, independent within every call type.
 
-    Each row, copies included, is kept when a 64-bit hash of its position in
-    the input (file path and row index) and the seed falls below the
-    fraction: no shuffle, no grouping, and the same files and seed give the
-    same sample however Spark splits them. A frame not read from files has
-    no such position; its identical rows are then counted and copy i of a
-    row is kept when the hash of (row, i, seed) falls below the fraction,
-    which depends only on the data and the seed.
+    Identical rows are counted, and copy i of a row is kept when a 64-bit hash of
+    (row, i, seed) falls below the fraction. So the sample depends on nothing but
+    the rows and the seed, wherever they are stored and however Spark splits them.
     """
     cols = calls.columns
-    try:
-        calls.select("_metadata.file_path", "_metadata.row_index").schema
-        u = _unit_hash(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(seed))
-        return calls.where(u < fraction).select(*cols)
-    except Exception:
-        pass
     counted = calls.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_i"))
     u = _unit_hash(*[F.col(f"`{c}`") for c in cols], F.col("_i"), F.lit(seed))

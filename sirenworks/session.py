@@ -54,6 +54,12 @@ def input_version(spark: SparkSession, source: str) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:12]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A per-job folder under the checkpoint folder.
 

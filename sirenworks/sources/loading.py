@@ -7,6 +7,7 @@ go missing, so a partial load is never taken for a complete one.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sirenworks.functions.dates import strict_day
 from sirenworks.operators import catalog
 from sirenworks.plans.sql_fragments import DAY
-from sirenworks.schema import CALL_FIELDS, CALLS_SCHEMA, select_calls
+from sirenworks.schema import CALL_COLUMNS, CALL_FIELDS, CALLS_SCHEMA, select_calls
 from sirenworks.sources import feed
 from sirenworks.sources.tables import read_calls, read_feed_lines, read_updates
 
@@ -120,10 +121,25 @@ def load_calls_csv_inferred(spark: SparkSession, path: str, view: str = "fire_se
     """Read CSV files with column types inferred from the values into a shared staging view.
 
     This is the exploratory load: Spark samples the values to choose types,
-    so codes such as ``01`` lose their leading zero and every file is read by
-    the first file's column order. ``load_calls_csv`` is the checked load.
+    so codes such as ``01`` lose their leading zero. Files are read by their own
+    header: those with the same column order together, then joined by name. A
+    column whose types differ between them is text. ``load_calls_csv`` is the checked load.
     """
-    df = spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+    names = [source for source, _, _ in CALL_COLUMNS]
+    lines = spark.read.text(path).select(F.regexp_replace("value", "[\\uFEFF\\r]", "").alias("header"), "_metadata.file_path")
+    is_header = F.size(F.array_except(F.array(*map(F.lit, names)), F.split("header", ","))) == 0
+    # One row per column order, with the paths of its files.
+    orders = lines.where(is_header).groupBy("header").agg(F.sort_array(F.collect_set("file_path")).alias("files"))
+    frames = []
+    for order in orders.orderBy("header").collect():
+        read = spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(order.files)
+        frames.append(read.toDF(*(c.strip("\ufeff\r") for c in read.columns)))
+    kinds = {c: {dict(f.dtypes).get(c) for f in frames} - {None} for f in frames for c in f.columns}
+    mixed = {c: "string" for c, found in kinds.items() if len(found) > 1}
+    frames = [f.withColumns({c: F.col(c).cast(k) for c, k in mixed.items() if c in f.columns}) for f in frames]
+    if not frames:
+        raise ValueError(f"no file under {path} starts with the source's column names")
+    df = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return catalog.global_temp_view(df, view)
 
 
@@ -240,7 +256,8 @@ def upsert_call_updates(
     winners = winning_changes(updates)
     merged = merge_changes(calls, winners)
     stored = catalog.replace_table(merged, name)
-    applied = updates.agg(F.max("feed_seq").alias("max_feed_seq"))
+    is_change = F.lower(F.trim(F.col("op"))).isin("upsert", "delete")
+    applied = updates.where(is_change).agg(F.max("feed_seq").alias("max_feed_seq"))
     catalog.replace_table(applied, f"{name}_applied_feed")
     n = stored.count()
     return LoadReport(name, n, n, extra={"applied_table": f"{name}_applied_feed"})
