@@ -66,16 +66,14 @@ def partition_groups(groups: DataFrame, shards: int) -> list[tuple[int, int]]:
     buckets = max(LEAST_BUCKETS, groups.count() // GROUPS_PER_BUCKET)
     bucket = F.least(F.floor((F.col("h1") / float(2**64) + 0.5) * buckets), F.lit(buckets - 1)).cast("int")
     placed = groups.withColumn("bucket", bucket)
-    sums = placed.groupBy("bucket").agg(F.sum("size").alias("n"), F.max("size").alias("most")).orderBy("bucket").collect()
+    # One row per bucket, so one task can add them up.
+    filled = placed.groupBy("bucket").agg(F.sum("size").alias("n"), F.max("size").alias("most"))
+    filled = filled.withColumn("filled", F.sum("n").over(Window.orderBy("bucket")))
+    sums = filled.orderBy("bucket").collect()
     if not sums:
         return []
-    ends, before, total = [], [], 0
-    for row in sums:
-        before.append((row.bucket, total))
-        total += row.n
-        ends.append(total)
-    spark = groups.sparkSession
-    starts = spark.createDataFrame(before, "bucket int, start bigint")
+    ends, total = [row.filled for row in sums], sums[-1].filled
+    starts = filled.select("bucket", (F.col("filled") - F.col("n")).alias("start"))
     within = F.sum("size").over(Window.partitionBy("bucket").orderBy("h1", "h2"))
     ended = placed.withColumn("end", within).join(starts, "bucket").select("h1", "h2", (F.col("start") + F.col("end")).alias("end"))
 
