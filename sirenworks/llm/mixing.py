@@ -5,10 +5,11 @@ of all sources by weight; what a source cannot take, because it would repeat mor
 the limit allows, goes to the others by weight, until no target is above its limit.
 
 Within a source each document is expected target / size times. Documents stand in order
-of their size class, these expected copies are added up from a random offset, and a
-document is taken once for each whole number that its own share crosses. So the taken
-words follow the target closely, each document is taken the expected number of times,
-rounded up or down, and a rerun takes the same.
+of their size, these expected copies are added up from a random offset, and a document is
+taken once for each whole number that its own share crosses. So each document is taken the
+expected number of times, rounded up or down. Where a few long documents make up much of a
+source, the taken words depend on the offset: of several drawn ones, each source uses the
+one that brings it nearest its target. A rerun takes the same.
 
 A document's place in its source comes from counts of small cells of documents, so a
 source with a large part of all rows is numbered by many tasks.
@@ -23,11 +24,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenworks.session import stage
+
 ADDED = ("size", "source_size", "target", "copies", "taken")
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # A size class of a source is numbered in one cell for so many documents of the table, within bounds.
 ROWS_PER_CELL, MOST_CELLS = 10_000, 1024
+# Offsets drawn for each source.
+OFFSETS = 32
 
 
 def word_count(text: str) -> Column:
@@ -81,28 +86,36 @@ def mix_sources(
         .withColumn("_cell", F.pmod("_id", F.lit(cells)).cast("int"))
     )
     cell = ["_source", "_class", "_cell"]
-    counts = sized.groupBy(cell).agg(
+    sizes = stage(sized.select("source", *cell, "_id", "size"))
+    counts = sizes.groupBy(cell).agg(
         F.first("source").alias("source"), F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_size")
     )
     sources = counts.groupBy("_source").agg(F.first("source").alias("source"), F.sum("_size").alias("source_size"))
+    targets = source_targets(sources, weights, limit).drop("source")
     before = F.sum("_rows").over(Window.partitionBy("_source").orderBy("_class", "_cell")) - F.col("_rows")
-    places = (
-        counts.select(*cell, before.alias("_before"))
-        .join(source_targets(sources, weights, limit).drop("source"), "_source")
-    )
+    places = counts.select(*cell, before.alias("_before")).join(targets, "_source")
     place = F.col("_before") + F.row_number().over(Window.partitionBy(cell).orderBy("size", "_id"))
-    offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    copies = F.floor(F.col("_place") * expected + offset) - F.floor((F.col("_place") - 1) * expected + offset)
+
+    drawn = [F.pmod(F.xxhash64("_source", F.lit(seed), F.lit(i)), F.lit(1 << 20)) / float(1 << 20) for i in range(OFFSETS)]
+    tried = sizes.join(places, cell).withColumn("_place", place).groupBy("_source", "target")
+    taken = tried.agg(*(F.sum(F.col("size") * _copies(offset)).alias(f"_taken{i}") for i, offset in enumerate(drawn)))
+    misses = (F.struct(F.abs(F.col(f"_taken{i}") - F.col("target")), offset.alias("offset")) for i, offset in enumerate(drawn))
+    offsets = stage(taken.select("_source", F.array_min(F.array(*misses))["offset"].alias("_offset")))
     return (
-        sized.join(places, cell)
+        sized.join(places.join(offsets, "_source"), cell)
         .withColumn("_place", place)
-        .withColumn("copies", copies.cast("int"))
+        .withColumn("copies", _copies(F.col("_offset")).cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))
         .select(*docs.columns, *ADDED)
     )
 
 
+def _copies(offset: Column) -> Column:
+    """The whole numbers that the expected copies of the document at ``_place`` cross."""
+    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    return F.floor(F.col("_place") * expected + offset) - F.floor((F.col("_place") - 1) * expected + offset)
+
+
 def repeated(mixed: DataFrame) -> DataFrame:
     """The mix itself: each document as many times as it is taken, without the added columns."""
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
