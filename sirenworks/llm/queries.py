@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sirenworks.llm import decontamination, embedding_dedup, html_text, language_id, language_model, mixing, sharding, simhash, token_store, toxicity
 from sirenworks.llm.texts import crc32_fold
-from sirenworks.session import checkpoint_dir
+from sirenworks.session import checkpoint_dir, stage
 from sirenworks.sources.tables import read_table
 
 
@@ -109,7 +109,8 @@ def run_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Every document's fingerprint and the smallest document id among its near-duplicates."""
-    found = simhash.group_near_duplicates(docs.select("doc_id", "text"))
+    marked = stage(simhash.add_fingerprints(docs.select("doc_id", "text")).select("doc_id", "fingerprint"))
+    found = simhash.group_fingerprints(marked)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

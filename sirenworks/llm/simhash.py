@@ -111,15 +111,12 @@ def fingerprint_links(entries: DataFrame, distance: int = DISTANCE) -> DataFrame
     return links.select("a", "b").unionByName(met).distinct()
 
 
-def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE
-) -> DataFrame:
-    """Add to each document (doc_id, text, ...) its ``fingerprint`` and its group of near-duplicates.
+def group_fingerprints(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """Add the group of near-duplicates to each row of (doc_id, fingerprint, ...).
 
     ``group`` is the least fingerprint reachable over links, ``component_id`` the smallest
-    doc_id of the group.
+    doc_id of the group. ``docs`` is read twice: it should be a stored table.
     """
-    docs = stage(add_fingerprints(docs.drop("fingerprint", "group", "component_id"), shingle_words))
     entries = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     found = connected_components(fingerprint_links(entries, distance), "a", "b")
     entries = entries.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
@@ -131,6 +128,14 @@ def group_near_duplicates(
     )
 
 
+def group_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE
+) -> DataFrame:
+    """Add to each document (doc_id, text, ...) its ``fingerprint``, ``group`` and ``component_id``."""
+    docs = docs.drop("fingerprint", "group", "component_id")
+    return group_fingerprints(stage(add_fingerprints(docs, shingle_words)), distance)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
     grouped = group_near_duplicates(docs, shingle_words, distance)
