@@ -34,6 +34,8 @@ WINDOW = 10
 SAMPLED = 8
 # Words of training text in one shard.
 SHARD_WORDS = 400_000
+# Text of all benchmark items together; every task holds their phrases, some 50 times as much.
+MOST_BENCHMARK_BYTES = 16 << 20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -182,10 +184,15 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     ``n_words`` counts a document's words, ``spans`` lists the merged ranges [from, to) of
     word numbers that occurring phrases cover, and ``items`` the ids, as text, of the items
     they belong to, in text order. Columns of ``docs`` with these names are replaced. The
-    benchmark is held by every task: it is a fixed set of test items.
+    benchmark is held by every task: one of more than ``MOST_BENCHMARK_BYTES`` raises a
+    ValueError and should be searched for in parts.
     """
     docs = docs.drop("n_words", "spans", "items")
-    items = [(str(r.item_id), r.text) for r in benchmark.select("item_id", "text").collect() if r.item_id is not None]
+    benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > MOST_BENCHMARK_BYTES:
+        raise ValueError(f"The benchmark has {size} bytes of text; search for parts of at most {MOST_BENCHMARK_BYTES}.")
+    items = [(str(r.item_id), r.text) for r in benchmark.collect()]
     shared = docs.sparkSession.sparkContext.broadcast(_phrases(items, window))
     kind = pa.struct(
         [

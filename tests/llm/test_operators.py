@@ -159,6 +159,12 @@ def test_benchmark_phrases_are_found(spark, docs):
     assert clean.where(F.size("spans") > 0).count() == 0
 
 
+def test_benchmark_too_large_to_hold_is_refused(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "MOST_BENCHMARK_BYTES", 20)
+    with pytest.raises(ValueError, match="21 bytes"):
+        decontamination.find_benchmark(docs, spark.createDataFrame([(1, "x" * 21)], "item_id int, text string"))
+
+
 @pytest.mark.parametrize("crowded", [2000, 2])
 def test_fingerprint_links_connect_what_brute_force_links(spark, monkeypatch, crowded):
     monkeypatch.setattr(simhash, "CROWDED", crowded)
