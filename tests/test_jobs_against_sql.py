@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from sirenworks.plans import building_blocks as B
 from sirenworks.plans import timeline
 from sirenworks.sources import loading
 from sirenworks.streaming import jobs as J
-from tests.compare import duck, same_bag
+from tests.compare import duck, same_bag, same_list
+from tests.rows import calls_frame
 
 CASES = [
     ("full_reload_calls", loading.run_full_reload_calls, loading.FULL_RELOAD_CALLS_SQL),
@@ -27,14 +30,26 @@ for name in dir(B):
         CASES.append((name[:-4].lower(), getattr(B, name[:-4].lower()), getattr(B, name)))
 
 
+# Their rows come in the order of the statement.
+SORTED = {"sort_desc", "sort_by_aggregate", "sort_asc", "top_k"}
+
+
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, odd, name, run, sql):
     got = [tuple(r) for r in run(spark, odd).collect()]
     expected = [tuple(r) for r in duck(odd).execute(sql).fetchall()]
-    ok, msg = same_bag(got, expected, places=5)
+    ok, msg = (same_list if name in SORTED else same_bag)(got, expected, places=5)
     assert ok, msg
 
 
+def test_default_dates_are_iso_days_or_null(spark, scratch):
+    texts = {"a": "2018-02-28", "b": "2018-02-30", "c": "02/28/2018", "d": "", "e": None}
+    rows = [{"row_id": k, "call_date": v} for k, v in texts.items()]
+    calls_frame(spark, rows).write.parquet(f"{scratch}/default_dates/fire_calls.parquet")
+    got = {r.row_id: r.day for r in B.to_date_default(spark, f"{scratch}/default_dates").collect()}
+    assert got == {"a": dt.date(2018, 2, 28), "b": None, "c": None, "d": None, "e": None}
+
+
 def test_catalog_blocks_report_their_state(spark, odd):
     for run in (B.create_database, B.drop_schema, B.reset_database, B.create_parquet_table, B.drop_view):
         state = {r["check"]: r["value"] for r in run(spark, odd).collect()}
