@@ -7,7 +7,7 @@ and ``neighborhood`` are compared exactly as stored.
 
 Year filters parse ``call_date`` strictly (see ``functions.dates``). When the
 frame carries a ``call_year`` column, as tables written by
-``sources.jobs.partition_calls_by_year`` do, the filter also names that column
+``sources.loading.partition_calls_by_year`` do, the filter also names that column
 so Spark reads only the year's partition.
 """
 

@@ -39,8 +39,14 @@ def test_units_per_day_within_bound_and_mergeable(calls):
     }
     assert est.keys() == exact.keys()
     assert all(abs(est[d] - exact[d]) <= 0.15 * exact[d] for d in exact)
-    weekly = S.weekly_units_from_sketches(S.daily_unit_sketches(calls))
-    assert weekly.count() > 0 and weekly.where("est_units <= 0").count() == 0
+    weekly = {r.week_start: r.est_units for r in S.weekly_units_from_sketches(S.daily_unit_sketches(calls)).collect()}
+    week = F.date_trunc("week", strict_day("call_date")).cast("date")
+    exact = {
+        r.week: r.n
+        for r in calls.where(week.isNotNull()).groupBy(week.alias("week")).agg(F.count_distinct("unit_id").alias("n")).collect()
+    }
+    assert weekly.keys() == exact.keys()
+    assert all(abs(weekly[w] - exact[w]) <= 0.15 * exact[w] for w in exact)
 
 
 def test_delay_quantiles_rank_bound(calls):
