@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from sirenworks.functions.dates import clock_timestamp
 from sirenworks.schema import CALLS_SCHEMA
@@ -21,6 +22,8 @@ from sirenworks.schema import CALLS_SCHEMA
 BATCH_COL = "_batch"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+# Bytes of new files that one micro-batch takes; it takes one file at least.
+BATCH_BYTES = 64 << 30
 
 
 @dataclass
@@ -51,17 +54,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def calls_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Dispatch records arriving as Parquet files in a folder, oldest file first."""
+def files_stream(spark: SparkSession, schema: StructType, source_dir: str, pattern: str) -> DataFrame:
+    """Rows arriving as Parquet files in a folder, oldest file first, about ``BATCH_BYTES`` at a time."""
     return (
-        spark.readStream.schema(CALLS_SCHEMA)
+        spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .option("latestFirst", False)
         .parquet(source_dir)
     )
 
 
+def calls_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet") -> DataFrame:
+    """Dispatch records arriving as Parquet files in a folder."""
+    return files_stream(spark, CALLS_SCHEMA, source_dir, pattern)
+
+
 def event_time(col: str = "available_dttm"):
     """A unit's availability time as an event-time timestamp (for windows and watermarks)."""
     return clock_timestamp(col).cast("timestamp")
