@@ -166,23 +166,18 @@ def _log_chance(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> n
     return sums[np.arange(len(classes)), classes] - np.log(raised.sum(axis=1))
 
 
-def _update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray, kind: int) -> None:
-    """One gradient step over a batch for one kind of feature.
-
-    The rate of each row of weights falls with its use. Kinds take turns: summing up slopes
-    by row costs more than the probabilities do.
-    """
+def _update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
+    """One gradient step over a batch for all its features; the rate of each row of weights falls with its use."""
     slope = _exponentials(weights, rows)[1]
     slope /= slope.sum(axis=1, keepdims=True)
     slope[np.arange(len(classes)), classes] -= 1
-    order = np.argsort(rows[kind])
-    in_order = rows[kind][order]
-    ends = np.flatnonzero(np.append(in_order[1:] != in_order[:-1], True))
-    sums = np.cumsum(np.take(slope, order, axis=0), axis=0)
-    for row, step in (
-        (in_order[ends], np.diff(sums[ends], axis=0, prepend=np.float32(0))),
-        (np.array([len(weights) - 1]), sums[-1:]),
-    ):
+    steps = [(np.array([len(weights) - 1]), slope.sum(axis=0, keepdims=True))]
+    for kind in rows:
+        order = np.argsort(kind, kind="stable")
+        in_order = kind[order]
+        starts = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+        steps.append((in_order[starts], np.add.reduceat(np.take(slope, order, axis=0), starts, axis=0)))
+    for row, step in steps:
         squares[row] += np.einsum("ij,ij->i", step, step) / CLASSES
         weights[row] -= step * (RATE / np.sqrt(squares[row]))[:, None]
 
@@ -198,7 +193,7 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarr
         start = spark.sparkContext.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, own, seen, turns = shared.value, start.value.copy(), 0, 0
+            known, own, seen = shared.value, start.value.copy(), 0
             numbers = Numbers(zip(known.words, range(len(known.words)), strict=True))
             squares = np.full(len(own), 1.0, dtype=np.float32)
             for batch in slices(batches, 128):
@@ -207,8 +202,7 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarr
                 rows, classes = _features(sequence, at, known.feature), known.token_class[sequence[at]]
                 seen += len(at)
                 for i in range(0, len(at), BATCH):
-                    _update(own, squares, rows[:, i : i + BATCH], classes[i : i + BATCH], turns % KINDS)
-                    turns += 1
+                    _update(own, squares, rows[:, i : i + BATCH], classes[i : i + BATCH])
             if seen:
                 flat = np.pad(own.ravel(), (0, length * PARTS - own.size)).reshape(PARTS, length)
                 yield pa.RecordBatch.from_pydict(

@@ -248,6 +248,13 @@ def test_language_model_counts_and_gains(docs):
     assert {r.n_known for r in untrained} == {0}
 
 
+def test_every_kind_of_feature_learns_from_a_batch(docs):
+    texts = docs.where("doc_id = 1").select("text")
+    known, _ = language_model.vocabulary(language_model.count_words(texts), 1)
+    weights = language_model.train(texts, known)[:-1].reshape(language_model.KINDS, -1)
+    assert all(kind.any() for kind in weights)
+
+
 def test_page_text_without_what_surrounds_it(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>We use "
