@@ -2,19 +2,21 @@
 
 Pages of one host share a template. Every page is cut into elements, named by their path
 from the root, and text blocks. Elements and constant texts that occur the same number of
-times on the same pages form an equivalence class. Classes that occur once on a page and
-on enough of a host's pages are valid; nested by their paths they are the host's template.
-The elements of valid classes frame slots, which hold what differs from page to page.
+times on the same pages form an equivalence class. Classes on enough of a host's pages are
+valid; nested by their paths they are the host's template. Elements of valid classes that
+occur once on a page frame slots, which hold what differs from page to page; a text belongs
+to the innermost slot around it. Texts of a valid class are part of the template if the
+class has such an element, too, or is on half of the pages.
 
 Slots that are menus (mostly links) or whose element says that it is a menu, header,
-footer, sidebar, notice, advert, form or reader comment are passed over, and so is text
-that every page repeats. If a slot is an ``article`` or ``main`` element, only such slots
-count. What is left is the page's text: references decoded, white space in a block made
-one space, blocks joined by one space in page order.
+footer, sidebar, notice, advert, form or reader comment are passed over, and so are the
+template's texts. If a slot is an ``article`` or ``main`` element, only such slots count,
+with all their text. What is left is the page's text: references decoded, white space in a
+block made one space, blocks joined by one space in page order.
 
 Defined cases: NULL and empty pages give an empty text; pages without a URL form a host of
 their own; a page that has none of its host's slots, and a host with too few pages for a
-template, are read by their own elements; unclosed elements end with their parent; other
+template, are read by their own elements; a page of nothing but template texts keeps them; unclosed elements end with their parent; other
 columns are kept, except ones named like the added ones.
 """
 
@@ -33,8 +35,10 @@ from xxhash import xxh64_intdigest
 from sirenworks.llm.texts import slices
 from sirenworks.operators.joins import broadcast_if_small
 
-# Pages a host needs for constant text, and the share of them that a valid class needs.
+# Pages a text of the template needs, and the share of a host's pages that a valid class needs.
 LEAST_PAGES, LEAST_SHARE = 10, 0.2
+# The share that a class of texts needs if no element comes and goes with them.
+LEAST_TEXT_SHARE = 0.5
 # Share of link text from which a slot is a menu.
 MENU_LINKS = 0.6
 
@@ -57,6 +61,8 @@ ASIDE_NAMES = re.compile(
     re.I,
 )
 ARTICLE = frozenset(("article", "main"))
+# What a host's template consists of.
+TEMPLATE = ("articles", "slots", "menus", "constants")
 
 
 class Block(NamedTuple):
@@ -150,16 +156,16 @@ def _tokens(pages: DataFrame) -> DataFrame:
                 blocks, paths = read_page(source or "")
                 sizes: dict[str, list[int]] = {}
                 for block in blocks:
-                    if block.aside:
-                        continue
                     token = _constant(block)
                     paths[token] = paths.get(token, 0) + 1
+                    if block.aside:
+                        continue
                     steps = block.path.split("/")
-                    for i in range(2, len(steps) + 1):
+                    for i in range(1, len(steps) + 1):
                         size = sizes.setdefault("/".join(steps[:i]), [0, 0])
                         size[0] += len(block.text)
                         size[1] += block.linked
-                rows.append((host, page, "", 1, 0, 0))
+                rows.append((host, page, "", 1, *sizes.get("", (0, 0))))
                 rows += [(host, page, token, n, *sizes.get(token, (0, 0))) for token, n in paths.items()]
             names = ["host", "page", "token", "times", "chars", "linked"]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
@@ -171,43 +177,60 @@ def _tokens(pages: DataFrame) -> DataFrame:
 
 
 def host_templates(tokens: DataFrame) -> DataFrame:
-    """(host, slots, constants): the slots to extract and the repeated texts to pass over, one row per host."""
+    """(host, articles, slots, menus, constants): the template of each host, one row per host.
+
+    ``articles`` are the slots that are article elements; ``slots`` and ``menus`` are all others.
+    """
     # Tokens with equal occurrence vectors have equal digests of (page, times).
-    vector = F.bit_xor(F.xxhash64("page", "times"))
-    classes = tokens.groupBy("host", "token").agg(
+    found = tokens.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"),
         F.max("times").alias("times"),
-        vector.alias("vector"),
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
         F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"),
     )
-    whole = classes.where("token = ''").select("host", F.col("pages").alias("all_pages"), F.col("vector").alias("all"))
+    plain = F.col("chars") - F.col("linked")
+    whole = found.where("token = ''").select("host", F.col("pages").alias("all_pages"), plain.alias("all_plain"))
+    share = F.col("pages") / F.col("all_pages")
+    # At most some tokens of a page are on so many pages, so a host's valid classes fit in one task.
+    valid = found.where("token != ''").join(whole, "host").where(share >= LEAST_SHARE)
     constant = F.col("token").startswith("=")
-    # Texts of the class of the page itself are on every page; elements need a share of the pages.
-    every = (F.col("pages") == F.col("all_pages")) & (F.col("vector") == F.col("all"))
-    valid = classes.where("token != '' AND times = 1").join(whole, "host").where(
-        F.when(constant, every & (F.col("pages") >= LEAST_PAGES)).otherwise(
-            (F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
-            & (F.col("chars") > 0)
-            & (F.col("linked") < MENU_LINKS * F.col("chars"))
-        )
-    )
+    element = ~constant & (F.col("times") == 1)
+    framed = F.max(element).over(Window.partitionBy("host", "pages", "vector"))
+    text = constant & (F.col("pages") >= LEAST_PAGES) & (framed | (share >= LEAST_TEXT_SHARE))
+    # What holds most of the text besides links is no menu, however many links are around it.
+    menu = (F.col("linked") >= MENU_LINKS * F.col("chars")) & (2 * plain <= F.col("all_plain"))
     article = F.col("token").rlike(r"/(article|main)(\[[^/]*\])?$")
-    has_article = F.max(article).over(Window.partitionBy("host"))
-    slot = F.when(~constant & (article | ~has_article), F.col("token"))
-    return valid.select("host", slot.alias("slot"), F.when(constant & ~has_article, F.col("token")).alias("constant")).groupBy("host").agg(
-        F.collect_set("slot").alias("slots"), F.collect_set("constant").alias("constants")
+    kind = (
+        F.when(text, "constants")
+        .when(element & (F.col("chars") > 0), F.when(menu, "menus").when(article, "articles").otherwise("slots"))
+    )
+    return valid.select("host", "token", kind.alias("kind")).groupBy("host").agg(
+        *(F.collect_set(F.when(F.col("kind") == k, F.col("token"))).alias(k) for k in TEMPLATE)
     )
 
 
-def main_text(page: str | None, slots: list[str], constants: frozenset[str]) -> str:
+def _in_menu(path: str, slots: frozenset[str], menus: frozenset[str]) -> bool:
+    """Whether the innermost slot around a path is a menu."""
+    while path and path not in slots:
+        if path in menus:
+            return True
+        path = path.rpartition("/")[0]
+    return False
+
+
+def main_text(
+    page: str | None, articles: list[str], slots: frozenset[str], menus: frozenset[str], constants: frozenset[str]
+) -> str:
     """The text of a page's slots."""
     blocks = [b for b in read_page(page or "")[0] if not b.aside]
-    chosen = [b for b in blocks if any(b.path == s or b.path.startswith(s + "/") for s in slots)]
+    chosen = [b for b in blocks if any(b.path == s or b.path.startswith(s + "/") for s in articles)]
+    if not chosen:
+        chosen = [b for b in blocks if any(re.split(r"[\[ ]", step)[0] in ARTICLE for step in b.path.split("/"))]
     if not chosen:
-        own = [b for b in blocks if any(re.split(r"[\[ ]", step)[0] in ARTICLE for step in b.path.split("/"))]
-        chosen = own or blocks
-    return " ".join(b.text for b in chosen if not constants or _constant(b) not in constants)
+        own = [b for b in blocks if not _in_menu(b.path, slots, menus)]
+        chosen = [b for b in own if not constants or _constant(b) not in constants] or own or blocks
+    return " ".join(b.text for b in chosen)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -220,15 +243,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     joined = known.join(broadcast_if_small(templates), "_host", "left")
 
     def run(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for source, slots, constants in columns:
+        for source, articles, *others in columns:
             yield pa.array(
                 [
-                    main_text(a.as_py(), b.as_py() or [], frozenset(c.as_py() or ()))
-                    for a, b, c in zip(source, slots, constants, strict=True)
+                    main_text(a.as_py(), b.as_py() or [], *(frozenset(x.as_py() or ()) for x in rest))
+                    for a, b, *rest in zip(source, articles, *others, strict=True)
                 ],
                 pa.string(),
             )
 
     run.__annotations__ = {"columns": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
-    text = F.arrow_udf(run, "string").asNondeterministic()("html", "slots", "constants")
+    text = F.arrow_udf(run, "string").asNondeterministic()("html", *TEMPLATE)
     return joined.withColumn("text", text).select(*pages.columns, "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -268,3 +268,17 @@ def test_page_text_without_what_surrounds_it(spark):
     assert all(texts[i][0] == f"Title {i} One & two Thr ee {i}" for i in range(12))
     assert texts[50] == texts[51] == ("", 0)
     assert texts[52] == ("only text", 9)
+
+
+def test_page_text_without_the_template_of_unnamed_elements(spark):
+    # Made-up pages: the notice is missing from one of them.
+    page = (
+        "<body><div><a href='/'>Home</a> <a href='/x'>All news</a></div>{1}<div><p>Story {0} of the day</p>"
+        "<p>It goes on for {0} lines</p></div><div>Printed by the Example Press</div></body>"
+    )
+    notice = "<div>This site is for sale</div>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, notice if i else "")) for i in range(30)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        i: f"Story {i} of the day It goes on for {i} lines" for i in range(30)
+    }
