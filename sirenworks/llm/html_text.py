@@ -10,7 +10,8 @@ class has such an element, too, or is on half of the pages.
 
 Slots that are menus (mostly links) or whose element says that it is a menu, header,
 footer, sidebar, notice, advert, form or reader comment are passed over, and so are the
-template's texts. If a slot is an ``article`` or ``main`` element, only such slots count,
+template's texts. An element that holds the article, or most of the text of a page without
+one, is never passed over, whatever it is called. If a slot is an ``article`` or ``main`` element, only such slots count,
 with all their text. What is left is the page's text: references decoded, white space in a
 block made one space, blocks joined by one space in page order.
 
@@ -74,12 +75,44 @@ class Block(NamedTuple):
     linked: int
 
 
+class Found(NamedTuple):
+    """A block as it was read: the elements around it that look set aside, outermost first, and if it is in an article."""
+
+    block: Block
+    asides: tuple[int, ...]
+    article: bool
+
+
+def _wrappers(found: list[Found]) -> set[int]:
+    """Elements that look set aside but hold the article or, on a page without one, most of the text besides links."""
+    wrappers: set[int] = set()
+    articles = [f for f in found if f.article]
+    counted = articles or found
+    if articles and not all(f.asides for f in articles):
+        return wrappers
+    sizes = [max(len(f.block.text) - f.block.linked, 0) for f in counted]
+    while True:
+        held: dict[int, int] = {}
+        for f, size in zip(counted, sizes, strict=True):
+            outermost = next((a for a in f.asides if a not in wrappers), None)
+            if outermost is not None:
+                held[outermost] = held.get(outermost, 0) + size
+            elif articles:
+                # An article is in the open: what else looks set aside, such as comments, is.
+                return wrappers
+        most = max(held, key=held.__getitem__, default=None)
+        if most is None or 2 * held[most] <= sum(sizes):
+            return wrappers
+        wrappers.add(most)
+
+
 def read_page(page: str) -> tuple[list[Block], dict[str, int]]:
     """The text blocks of a page and how often each element path occurs."""
-    blocks: list[Block] = []
+    found: list[Found] = []
     paths: dict[str, int] = {}
-    # Name, path and whether the element or one around it is set aside.
-    stack: list[tuple[str, str, bool]] = []
+    # Name, path, the elements from the root to this one that look set aside, and whether one is an article.
+    stack: list[tuple[str, str, tuple[int, ...], bool]] = []
+    asides = 0
     parts: list[str] = []
     linked = links = 0
 
@@ -87,8 +120,8 @@ def read_page(page: str) -> tuple[list[Block], dict[str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path, aside = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-            blocks.append(Block(path, aside, text, linked))
+            _, path, around, article = stack[-1] if stack else ("", "", (), False)
+            found.append(Found(Block(path, bool(around), text, linked), around, article))
         parts.clear()
         linked = 0
 
@@ -130,16 +163,21 @@ def read_page(page: str) -> tuple[list[Block], dict[str, int]]:
         if name == "li" and stack and stack[-1][0] == "li":
             stack.pop()
         named = " ".join(sorted({b or c or d for _, b, c, d in NAMED.findall(tag[3])}))
-        in_article = any(n in ARTICLE for n in open_names)
+        _, path, around, in_article = stack[-1] if stack else ("", "", (), False)
         own = (name in ASIDE and not (name == "header" and in_article)) or (
             name not in ARTICLE and name not in ("html", "body") and bool(ASIDE_NAMES.search(named))
         )
-        above = stack[-1] if stack else ("", "", False)
-        path = f"{above[1]}/{name}" + (f"[{named}]" if named and name not in ("html", "body") else "")
+        path = f"{path}/{name}" + (f"[{named}]" if named and name not in ("html", "body") else "")
         paths[path] = paths.get(path, 0) + 1
-        stack.append((name, path, above[2] or own))
+        if own:
+            asides += 1
+            around = (*around, asides)
+        stack.append((name, path, around, in_article or name in ARTICLE))
     end_block()
-    return blocks, paths
+    wrappers = _wrappers(found)
+    if not wrappers:
+        return [f.block for f in found], paths
+    return [f.block._replace(aside=not wrappers.issuperset(f.asides)) for f in found], paths
 
 
 def _constant(block: Block) -> str:

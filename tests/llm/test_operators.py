@@ -282,3 +282,12 @@ def test_page_text_without_the_template_of_unnamed_elements(spark):
     assert {r.page_id: r.text for r in found.collect()} == {
         i: f"Story {i} of the day It goes on for {i} lines" for i in range(30)
     }
+
+
+@pytest.mark.parametrize("wrapper", ["<div class='has-sidebar'>{}</div>", "<form id=search action=/>{}</form>"])
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<div>{}</div>"])
+def test_page_text_inside_a_wrapper_named_like_a_menu(wrapper, body):
+    story = "<p>A long story about the river and the house</p>"
+    rest = "<div class=sidebar>Other stories</div><div class=comments><article>First!</article></div>"
+    page = wrapper.format(body.format(story) + (rest if "article" in body else ""))
+    assert html_text.main_text(page, [], *[frozenset()] * 3) == "A long story about the river and the house"
