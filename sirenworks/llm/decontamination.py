@@ -13,20 +13,22 @@ fewer words, but not none, is one phrase. Matches never cross documents.
 
 Defined cases: a NULL text has no words; items without words match nothing; repeated
 items and repeated documents are each reported; an empty benchmark leaves every document
-clean; other columns of the documents are kept.
+clean; a benchmark too large for a task to hold is searched for in parts; other columns of the documents are kept.
 """
 
 from __future__ import annotations
 
+import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sirenworks.llm.texts import with_fields
+from sirenworks.session import stage
 
 WORD = re.compile(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 WINDOW = 10
@@ -34,8 +36,11 @@ WINDOW = 10
 SAMPLED = 8
 # Words of training text in one shard.
 SHARD_WORDS = 400_000
-# Text of all benchmark items together; every task holds their phrases, some 50 times as much.
-MOST_BENCHMARK_BYTES = 16 << 20
+# Benchmark text that is searched for at a time; every task holds its phrases, some 50 times as much.
+PART_BYTES = 16 << 20
+
+SPANS = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
+SPANS_TYPE = "array<struct<from: bigint, to: bigint>>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -178,26 +183,89 @@ def _search_shard(texts: list[np.ndarray], most: int, phrases: np.ndarray, sizes
     return found
 
 
+def _pieces(text: str, window: int) -> Iterator[str]:
+    """A text in pieces of about ``PART_BYTES`` that together hold each of its phrases."""
+    if len(text.encode("utf-8", "replace")) <= PART_BYTES:
+        yield text
+        return
+    words = words_of(text)
+    start = end = held = 0
+    while end < len(words):
+        held += len(words[end]) + 1
+        end += 1
+        if end == len(words) or (held >= PART_BYTES and end - start >= window):
+            yield b" ".join(words[start:end]).decode("utf-8", "replace")
+            # The next phrase ends with the next word.
+            start, held = end - window + 1, 0
+
+
+def _parts(items: Iterable[Row], window: int) -> Iterator[list[tuple]]:
+    """The items (item_id, text) in lists of about ``PART_BYTES`` of text."""
+    part, held = [], 0
+    for item in items:
+        for piece in _pieces(item.text, window):
+            size = len(piece.encode("utf-8", "replace"))
+            if part and held + size > PART_BYTES:
+                yield part
+                part, held = [], 0
+            part.append((str(item.item_id), piece))
+            held += size
+    yield part
+
+
+def _merged(column: pa.Array) -> pa.Array:
+    """Lists of spans, each in order and without overlaps."""
+    out = []
+    for spans in column.to_pylist():
+        merged: list[dict] = []
+        for span in sorted(spans or [], key=lambda s: s["from"]):
+            if merged and span["from"] <= merged[-1]["to"]:
+                merged[-1]["to"] = max(span["to"], merged[-1]["to"])
+            else:
+                merged.append(span)
+        out.append({"spans": merged})
+    return pa.array(out, pa.struct([("spans", SPANS)]))
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """Add to ``docs`` what they share with ``benchmark`` (item_id, text).
 
     ``n_words`` counts a document's words, ``spans`` lists the merged ranges [from, to) of
     word numbers that occurring phrases cover, and ``items`` the ids, as text, of the items
-    they belong to, in text order. Columns of ``docs`` with these names are replaced. The
-    benchmark is held by every task: one of more than ``MOST_BENCHMARK_BYTES`` raises a
-    ValueError and should be searched for in parts.
+    they belong to, in text order. Columns of ``docs`` with these names are replaced.
     """
     docs = docs.drop("n_words", "spans", "items")
     benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes of text; search for parts of at most {MOST_BENCHMARK_BYTES}.")
-    items = [(str(r.item_id), r.text) for r in benchmark.collect()]
+    if size <= PART_BYTES:
+        return _find_part(docs, next(_parts(benchmark.collect(), window)), text, window)
+
+    # Rows are numbered before they are staged, so each keeps its number.
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = stage(docs.withColumn(row, F.monotonically_increasing_id()))
+    texts = numbered.select(row, text)
+    # Each part is searched for by itself, so that tasks hold one at a time.
+    found = [
+        stage(_find_part(texts, part, text, window).drop(text)) for part in _parts(benchmark.toLocalIterator(), window)
+    ]
+    every = functools.reduce(DataFrame.unionByName, found).groupBy(row).agg(
+        F.first("n_words").alias("n_words"),
+        F.flatten(F.collect_list("spans")).alias("_spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    every = with_fields(every, lambda columns: map(_merged, columns), f"spans {SPANS_TYPE}", "_spans")
+    return numbered.join(every, row).select(*docs.columns, "n_words", "spans", "items")
+
+
+def _find_part(docs: DataFrame, items: list[tuple], text: str, window: int) -> DataFrame:
+    """``find_benchmark`` for items (id, text) that a task can hold."""
     shared = docs.sparkSession.sparkContext.broadcast(_phrases(items, window))
     kind = pa.struct(
         [
             ("n_words", pa.int64()),
-            ("spans", pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))),
+            ("spans", SPANS),
             ("items", pa.list_(pa.string())),
         ]
     )
@@ -228,8 +296,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
             search(shard, out)
             yield pa.array(out, kind)
 
-    fields = "n_words bigint, spans array<struct<from: bigint, to: bigint>>, items array<string>"
-    return with_fields(docs, run, fields, text)
+    return with_fields(docs, run, f"n_words bigint, spans {SPANS_TYPE}, items array<string>", text)
 
 
 def hit_words() -> Column:

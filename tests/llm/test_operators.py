@@ -159,10 +159,18 @@ def test_benchmark_phrases_are_found(spark, docs):
     assert clean.where(F.size("spans") > 0).count() == 0
 
 
-def test_benchmark_too_large_to_hold_is_refused(spark, docs, monkeypatch):
-    monkeypatch.setattr(decontamination, "MOST_BENCHMARK_BYTES", 20)
-    with pytest.raises(ValueError, match="21 bytes"):
-        decontamination.find_benchmark(docs, spark.createDataFrame([(1, "x" * 21)], "item_id int, text string"))
+def test_benchmark_too_large_to_hold_is_searched_for_in_parts(spark, docs, monkeypatch):
+    items = [(r.doc_id, r.text) for r in docs.where("doc_id % 10 = 0 AND doc_id < 120").collect()]
+    benchmark = spark.createDataFrame([*items, (500, "short item")], "item_id long, text string")
+
+    def search():
+        found = decontamination.find_benchmark(docs, benchmark).select("doc_id", "lang", "n_words", "spans", "items")
+        return sorted(map(repr, found.collect()))
+
+    whole = search()
+    # Less than the longest items.
+    monkeypatch.setattr(decontamination, "PART_BYTES", 300)
+    assert search() == whole
 
 
 @pytest.mark.parametrize("crowded", [2000, 2])
