@@ -143,7 +143,7 @@ def _phrases(items: list[tuple], window: int) -> tuple[dict[bytes, int], np.ndar
     for item, text in items:
         numbers = [number.setdefault(w, len(number) + 1) for w in words_of(text)]
         for i in range(max(1, len(numbers) - window + 1) if numbers else 0):
-            holders.setdefault(tuple(numbers[i : i + window]), set()).add(item)
+            holders.setdefault(tuple(numbers[i : i + window]), set()).update([item] if item is not None else [])
     phrases = np.zeros((len(holders), window), dtype=np.int64)
     for row, phrase in zip(phrases, holders, strict=True):
         row[window - len(phrase) :] = phrase
@@ -208,7 +208,7 @@ def _parts(items: Iterable[Row], window: int) -> Iterator[list[tuple]]:
             if part and held + size > PART_BYTES:
                 yield part
                 part, held = [], 0
-            part.append((str(item.item_id), piece))
+            part.append((None if item.item_id is None else str(item.item_id), piece))
             held += size
     yield part
 
@@ -232,10 +232,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
 
     ``n_words`` counts a document's words, ``spans`` lists the merged ranges [from, to) of
     word numbers that occurring phrases cover, and ``items`` the ids, as text, of the items
-    they belong to, in text order. Columns of ``docs`` with these names are replaced.
+    they belong to, in text order; an item without an id is searched for, but not listed.
+    Columns of ``docs`` with these names are replaced.
     """
     docs = docs.drop("n_words", "spans", "items")
-    benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
+    benchmark = benchmark.where("text IS NOT NULL").select("item_id", "text")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size <= PART_BYTES:
         return _find_part(docs, next(_parts(benchmark.collect(), window)), text, window)

@@ -173,6 +173,14 @@ def test_benchmark_too_large_to_hold_is_searched_for_in_parts(spark, docs, monke
     assert search() == whole
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    benchmark = spark.createDataFrame([(None, "green river stone")], "item_id int, text string")
+    given = spark.createDataFrame([(1, "a green river stone")], "doc_id int, text string")
+    row = decontamination.find_benchmark(given, benchmark).first()
+    assert [tuple(s) for s in row.spans] == [(1, 4)]
+    assert row["items"] == []
+
+
 @pytest.mark.parametrize("crowded", [2000, 2])
 def test_fingerprint_links_connect_what_brute_force_links(spark, monkeypatch, crowded):
     monkeypatch.setattr(simhash, "CROWDED", crowded)
