@@ -19,13 +19,14 @@ empty result; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from xxhash import xxh64_intdigest
 
 from sirenworks.operators.graph import connected_components
 from sirenworks.session import stage
@@ -96,6 +97,23 @@ def balls(vectors: np.ndarray, similarity: float) -> np.ndarray:
     return found
 
 
+def named_balls(
+    names: np.ndarray, vectors: np.ndarray, parts: Iterable[np.ndarray], similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The members of all balls in parts of the rows, and the ball of each: a digest of all its members.
+
+    Balls in overlapping parts can share members, but only equal balls share a name.
+    """
+    held, of = [names[:0]], [names[:0]]
+    for rows in parts:
+        ball = balls(vectors[rows], similarity)
+        for b in range(ball.max(initial=-1) + 1):
+            members = np.sort(names[rows[ball == b]])
+            held.append(members)
+            of.append(np.full(len(members), np.uint64(xxh64_intdigest(members.tobytes())).astype(np.int64)))
+    return np.concatenate(held), np.concatenate(of)
+
+
 def close_pairs(vectors: np.ndarray, ball: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of linked pairs, without those within one ball (-1: in none)."""
     order = np.argsort(ball, kind="stable")
@@ -214,14 +232,8 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, trees: int
 
     def find_balls(table: pa.Table) -> pa.Table:
         names, units = table["entry"].to_numpy(), _unit(table["vector"].to_pylist())
-        held, of = [names[:0]], [names[:0]]
-        for rows in leaves(units, LEAF, similarity, 0):
-            ball = balls(units[rows], similarity)
-            for b in range(ball.max(initial=-1) + 1):
-                members = names[rows[ball == b]]
-                held.append(members)
-                of.append(np.full(len(members), members.min()))
-        return pa.table({"entry": np.concatenate(held), "ball": np.concatenate(of)})
+        held, of = named_balls(names, units, leaves(units, LEAF, similarity, 0), similarity)
+        return pa.table({"entry": held, "ball": of})
 
     first_tree = _deal(entries, fitted, 1)
     ball = first_tree.groupBy(group).applyInArrow(find_balls, "entry bigint, ball bigint")

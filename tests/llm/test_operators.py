@@ -255,6 +255,17 @@ def test_linked_vectors_match_brute_force(spark, monkeypatch, group):
     assert all(links[i] == 0 for i in [*range(1000, 1006), 2000])
 
 
+def test_balls_of_overlapping_leaves_stay_apart():
+    # Three groups in a row: neighbours are close enough to link, the outer two are not.
+    angles = np.radians(np.repeat([0, -12, 12], 40))
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    middle, left, right = np.arange(120).reshape(3, 40)
+    parts = [np.concatenate([middle, left]), np.concatenate([middle, right])]
+    names, ball = embedding_dedup.named_balls(np.arange(120), vectors, parts, embedding_dedup.SIMILARITY)
+    assert set(names.tolist()) == set(range(120))
+    assert not set(ball[np.isin(names, left)].tolist()) & set(ball[np.isin(names, right)].tolist())
+
+
 def test_language_model_counts_and_gains(docs):
     rows = language_model.score_texts(docs, docs.where("doc_id % 7 != 2").select("text")).collect()
     assert len(rows) == docs.count()
