@@ -105,6 +105,26 @@ def insert_select(df: DataFrame, table: str, overwrite: bool = False) -> None:
     df.write.insertInto(table, overwrite=overwrite)
 
 
+def table_names(spark: SparkSession, db: str) -> list[str]:
+    """Names of the tables stored in a database; temporary views, which every database lists, are left out."""
+    return sorted(t.name for t in spark.catalog.listTables(db) if not t.isTemporary)
+
+
+def _rename_table(spark: SparkSession, name: str, to: str, partitioned: bool) -> None:
+    """Rename a managed table and, since its folder moves along, look up its partitions anew.
+
+    Partitions keep the folder they were first stored in. A dropped table deletes its partitions'
+    folders, so a stale one would take the rows of the table that has since got that name.
+    """
+    spark.sql(f"ALTER TABLE {_ident(name)} RENAME TO {_ident(to)}")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {_ident(to)} SYNC PARTITIONS")
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(name))
+
+
 def table_scan(spark: SparkSession, table: str) -> DataFrame:
     """Every row and column of a catalog table."""
     return spark.table(table)
@@ -121,7 +141,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     spark = df.sparkSession
     staging, old = f"{name}__staging", f"{name}__old"
     if spark.catalog.tableExists(old) and not spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_ident(old)} RENAME TO {_ident(name)}")
+        _rename_table(spark, old, name, _is_partitioned(spark, old))
     spark.sql(f"DROP TABLE IF EXISTS {_ident(staging)}")
     writer = df.write.format("parquet").mode("overwrite")
     if partition_by:
@@ -129,9 +149,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     writer.saveAsTable(staging)
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE IF EXISTS {_ident(old)}")
-        spark.sql(f"ALTER TABLE {_ident(name)} RENAME TO {_ident(old)}")
-    spark.sql(f"ALTER TABLE {_ident(staging)} RENAME TO {_ident(name)}")
+        _rename_table(spark, name, old, _is_partitioned(spark, name))
+    _rename_table(spark, staging, name, bool(partition_by))
     spark.sql(f"DROP TABLE IF EXISTS {_ident(old)}")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {_ident(name)} RECOVER PARTITIONS")
     return spark.table(name)

@@ -302,7 +302,7 @@ def reset_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog.reset_database(spark, PRIVATE_DB)
     return _state(
         spark,
-        [("rows_before", before), ("exists", spark.catalog.databaseExists(PRIVATE_DB)), ("tables_after", len(spark.catalog.listTables(PRIVATE_DB)))],
+        [("rows_before", before), ("exists", spark.catalog.databaseExists(PRIVATE_DB)), ("tables_after", len(catalog.table_names(spark, PRIVATE_DB)))],
     )
 
 

@@ -39,6 +39,11 @@ def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "call_feed_lines")
 
 
+def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The units' status messages (``unit_status_messages``)."""
+    return read_table(spark, tables_dir, "unit_status_messages")
+
+
 def on_calls(fn: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """Run an analysis of the calls table over the tables in a folder, with its defaults."""
 

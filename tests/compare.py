@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["fire_calls", "call_feed_lines", "call_updates", "neighborhood_zones"]
+TABLES = ["fire_calls", "call_feed_lines", "call_updates", "neighborhood_zones", "unit_status_messages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,7 @@ from sirenworks.functions.geo import grid_cell
 from sirenworks.operators import catalog
 from sirenworks.operators.graph import connected_components
 from sirenworks.plans import analyses, geo, models, sketches
+from sirenworks.plans import building_blocks as blocks
 from sirenworks.plans.calls import incident_call_groups
 from sirenworks.session import input_version, release_staged, stage
 from sirenworks.sources.loading import load_calls_csv_inferred
@@ -96,7 +97,23 @@ def test_replacing_a_table_recovers_from_a_stop_in_between(spark):
     catalog.reset_database(spark, "t_replace")
     spark.range(3).write.saveAsTable("t_replace.numbers__old")
     assert catalog.replace_table(spark.range(5), "t_replace.numbers").count() == 5
-    assert [t.name for t in spark.catalog.listTables("t_replace")] == ["numbers"]
+    assert catalog.table_names(spark, "t_replace") == ["numbers"]
+
+
+def test_replacing_a_partitioned_table_keeps_its_rows_every_time(spark):
+    catalog.reset_database(spark, "t_parts")
+    rows = spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS part")
+    for _ in range(3):
+        assert catalog.replace_table(rows, "t_parts.numbers", partition_by=["part"]).count() == 6
+    stored = spark.table("t_parts.numbers")
+    assert catalog.replace_table(stored.where("id < 4"), "t_parts.numbers").count() == 4
+    assert catalog.table_names(spark, "t_parts") == ["numbers"]
+
+
+def test_a_reset_database_counts_as_empty_beside_temporary_views(spark, odd):
+    spark.range(1).createOrReplaceTempView("t_a_view_beside")
+    state = {r["check"]: r["value"] for r in blocks.reset_database(spark, odd).collect()}
+    assert state["tables_after"] == 0
 
 
 def test_input_version_follows_the_files(spark, scratch):
