@@ -153,3 +153,24 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     _rename_table(spark, staging, name, bool(partition_by))
     spark.sql(f"DROP TABLE IF EXISTS {_ident(old)}")
     return spark.table(name)
+
+
+def replace_partitions(df: DataFrame, name: str, partitions: DataFrame) -> None:
+    """Overwrite the listed partitions of a table with a frame's rows; those left without rows are dropped.
+
+    ``partitions`` holds one row per partition (few: they pass through the driver) in the table's
+    partition columns, and ``df`` has rows of these partitions only. Other partitions are untouched.
+    """
+    spark = df.sparkSession
+    columns = partitions.columns
+    filled = {tuple(r) for r in df.select(columns).distinct().collect()}
+    key, before = "spark.sql.sources.partitionOverwriteMode", spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(spark.table(name).columns).repartition(*columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    for row in partitions.distinct().collect():
+        if tuple(row) not in filled:
+            which = ", ".join(f"`{c}` = '{v}'" for c, v in row.asDict().items())
+            spark.sql(f"ALTER TABLE {_ident(name)} DROP IF EXISTS PARTITION ({which})")

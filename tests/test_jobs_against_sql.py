@@ -8,7 +8,7 @@ import pytest
 
 from sirenworks.plans import building_blocks as B
 from sirenworks.plans import timeline
-from sirenworks.sources import loading
+from sirenworks.sources import corrections, loading
 from sirenworks.streaming import jobs as J
 from tests.compare import duck, same_bag, same_list
 from tests.rows import calls_frame
@@ -18,6 +18,8 @@ CASES = [
     ("upsert_call_updates", loading.run_upsert_call_updates, loading.UPSERT_CALL_UPDATES_SQL),
     ("partition_calls_by_year", loading.run_partition_calls_by_year, loading.PARTITION_CALLS_BY_YEAR_SQL),
     ("dedupe_exact_rows", loading.run_dedupe_exact_rows, "SELECT DISTINCT * FROM fire_calls"),
+    ("dispatch_record_history", corrections.run_dispatch_record_history, corrections.DISPATCH_RECORD_HISTORY_SQL),
+    ("refresh_daily_summary", corrections.run_refresh_daily_summary, corrections.REFRESH_DAILY_SUMMARY_SQL),
     ("stream_hourly_call_counts", J.run_stream_hourly_call_counts, J.STREAM_HOURLY_CALL_COUNTS_SQL),
     ("stream_running_type_counts", J.run_stream_running_type_counts, J.STREAM_RUNNING_TYPE_COUNTS_SQL),
     ("stream_delay_alerts", J.run_stream_delay_alerts, J.STREAM_DELAY_ALERTS_SQL),
