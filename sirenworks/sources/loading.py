@@ -7,7 +7,6 @@ go missing, so a partial load is never taken for a complete one.
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +76,23 @@ def run_load_calls_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(report.table)
 
 
+def load_calls_folder(spark: SparkSession, path: str, database: str = "dispatch_files", table: str = "calls") -> LoadReport:
+    """Load the CSV files under a path, or one file, into the managed 28-column calls table, replacing its rows.
+
+    The fields follow the rules of ``load_calls_csv``. Large files are read in splits. Raises when
+    a header does not name the declared columns or when rows go missing.
+    """
+    catalog.open_database(spark, database)
+    name = f"{database}.{table}"
+    catalog.create_parquet_table(spark, name, CALLS_SCHEMA)
+    bound = feed.bind_file_lines(feed.file_lines(spark.read, path))
+    catalog.insert_select(feed.typed_calls(bound.records), name, overwrite=True)
+    rows_read, stored = bound.records.select("line").count(), spark.table(name)
+    rows_stored = stored.count()
+    _require_equal(rows_read, rows_stored, name)
+    return LoadReport(name, rows_read, rows_stored, files=bound.n_files, bad_call_dates=count_bad_call_dates(stored))
+
+
 def validate_feed_quarantine(
     spark: SparkSession,
     lines: DataFrame,
@@ -117,30 +133,29 @@ def run_validate_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.table(report.extra["quarantine_table"])
 
 
+# Types to try for a column, narrowest first; text fits every value.
+INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp")
+
+
+def infer_types(df: DataFrame) -> dict[str, str]:
+    """For each text column the narrowest type that all its values convert to, found in one pass."""
+    fits = [F.count(F.col(c).try_cast(t)).alias(f"{c} {t}") for c in df.columns for t in INFERRED_TYPES]
+    found = df.agg(*[F.count(c).alias(c) for c in df.columns], *fits).first()
+    return {
+        c: next((t for t in INFERRED_TYPES if found[c] and found[f"{c} {t}"] == found[c]), "string") for c in df.columns
+    }
+
+
 def load_calls_csv_inferred(spark: SparkSession, path: str, view: str = "fire_service_calls_staging") -> DataFrame:
     """Read CSV files with column types inferred from the values into a shared staging view.
 
-    This is the exploratory load: Spark samples the values to choose types,
-    so codes such as ``01`` lose their leading zero. Files are read by their own
-    header: those with the same column order together, then joined by name. A
-    column whose types differ between them is text. ``load_calls_csv`` is the checked load.
+    This is the exploratory load, with the source's column names: a type is taken when all values
+    fit it, so codes such as ``01`` lose their leading zero. ``load_calls_folder`` is the checked load.
     """
-    names = [source for source, _, _ in CALL_COLUMNS]
-    lines = spark.read.text(path).select(F.regexp_replace("value", "[\\uFEFF\\r]", "").alias("header"), "_metadata.file_path")
-    is_header = F.size(F.array_except(F.array(*map(F.lit, names)), F.split("header", ","))) == 0
-    # One row per column order, with the paths of its files.
-    orders = lines.where(is_header).groupBy("header").agg(F.sort_array(F.collect_set("file_path")).alias("files"))
-    frames = []
-    for order in orders.orderBy("header").collect():
-        read = spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(order.files)
-        frames.append(read.toDF(*(c.strip("\ufeff\r") for c in read.columns)))
-    kinds = {c: {dict(f.dtypes).get(c) for f in frames} - {None} for f in frames for c in f.columns}
-    mixed = {c: "string" for c, found in kinds.items() if len(found) > 1}
-    frames = [f.withColumns({c: F.col(c).cast(k) for c, k in mixed.items() if c in f.columns}) for f in frames]
-    if not frames:
-        raise ValueError(f"no file under {path} starts with the source's column names")
-    df = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return catalog.global_temp_view(df, view)
+    records = feed.bind_file_lines(feed.file_lines(spark.read, path)).records
+    text = records.select(*[F.col(feed.raw_name(i)).alias(source) for i, (source, _, _) in enumerate(CALL_COLUMNS)])
+    kinds = infer_types(text)
+    return catalog.global_temp_view(text.select(*[F.col(c).cast(t).alias(c) for c, t in kinds.items()]), view)
 
 
 def full_reload_calls(

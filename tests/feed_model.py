@@ -28,6 +28,8 @@ def convert(text, kind):
             return None
         v = int(text)
         return v if -(2**31) <= v < 2**31 else None
+    if kind == "float" and text.lower() == "nan":
+        return math.nan  # one object, so equal to itself in a tuple
     if kind == "float":
         if not DEC_RE.match(text):
             return None
@@ -69,7 +71,7 @@ def parse_files(rows):
                 reason = "field_count"
             elif any(by_col[i] is None for i in (0, 1, 26)):
                 reason = "missing_key"
-            elif any(v is not None and k in ("int", "float") and convert(v, k) is None for v, k in zip(by_col, kinds())):
+            elif any(v is not None and k in ("int", "float") and convert(v, k) in (None, math.nan) for v, k in zip(by_col, kinds())):
                 reason = "bad_number"
             elif by_col[17] is not None and convert(by_col[17], "boolean") is None:
                 reason = "bad_boolean"
