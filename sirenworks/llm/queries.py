@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenworks.llm import decontamination, embedding_dedup, html_text, language_id, language_model, mixing, sharding, simhash, token_store, toxicity
+from sirenworks.llm import decontamination, embedding_dedup, html_text, language_id, language_model, mixing, packing, sharding, simhash, token_store, toxicity
 from sirenworks.llm.texts import crc32_fold
 from sirenworks.session import checkpoint_dir, stage
 from sirenworks.sources.tables import read_table
@@ -139,3 +139,19 @@ def score_language(docs: DataFrame) -> DataFrame:
 def run_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under a language model of the corpus."""
     return score_language(read_table(spark, tables_dir, "documents"))
+
+
+def list_pieces(docs: DataFrame) -> DataFrame:
+    """Where every part of every document lies in sequences of 1024 tokens."""
+    packed = packing.pack_documents(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    pieces = packed.select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    first, size = (F.col("p.offset") * packing.ID_BYTES + 1).cast("int"), (F.col("p.length") * packing.ID_BYTES).cast("int")
+    return pieces.select(
+        "p.doc_id", "p.start", "p.length", F.crc32(F.col("ids").substr(first, size)).alias("ids_crc32"),
+        "p.doc_tokens", "sequence_id", "p.offset",
+    )
+
+
+def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document packed into sequences of equal length."""
+    return list_pieces(read_table(spark, tables_dir, "documents"))

@@ -36,6 +36,7 @@ from tokenizers import Tokenizer
 
 from sirenworks.llm.texts import hashed_sample, slices
 
+SPACED = re.compile(r" \s")
 # Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 SAMPLE_DOCUMENTS = 1000
@@ -56,22 +57,27 @@ class Encoder:
 
     A byte-level tokenizer splits a text before every single space between words, and
     encodes the pieces on their own. So each distinct word goes through the tokenizer
-    once and a text is put together from its words. Texts with runs of white space, and
-    tokenizers of other kinds, are encoded whole.
+    once and a text is put together from its words. Texts with runs of white space or with one of
+    the tokenizer's added tokens, and tokenizers of other kinds, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.kind = np.dtype("<u2" if max(vocabulary.values(), default=0) < 1 << 16 else "<u4")
-        splitter = json.loads(Path(path).read_text(encoding="utf-8")).get("pre_tokenizer") or {}
-        self.by_word = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        splitter = settings.get("pre_tokenizer") or {}
+        plain = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
+        self.by_word = plain and splitter.get("use_regex", True) and not settings.get("normalizer")
+        self.added = [t["content"] for t in settings.get("added_tokens") or []]
         self.starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.words: dict[str, bytes] = {}
 
+    def _needs_context(self, text: str) -> bool:
+        return text.endswith(" ") or SPACED.search(text) is not None or any(a in text for a in self.added)
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]
@@ -96,7 +102,7 @@ class Encoder:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         out: list[bytes] = [b""] * len(texts)
-        spaced = [i for i, t in enumerate(texts) if t.endswith(" ") or re.search(r" \s", t)]
+        spaced = [i for i, t in enumerate(texts) if self._needs_context(t)]
         for i, ids in zip(spaced, self._whole([texts[i] for i in spaced]), strict=True):
             out[i] = ids
         rest = sorted(set(range(len(texts))).difference(spaced))
