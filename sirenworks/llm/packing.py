@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenworks.llm.texts import slices
-from sirenworks.llm.token_store import encoder
+from sirenworks.llm.token_store import ENCODED_ROWS, encoder
 from sirenworks.session import stage
 
 WINDOW_TOKENS = 1024
@@ -42,7 +42,7 @@ def encode_in_place(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids, part, before = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype=to_ids.kind).tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_ROWS):
             ids = [x + end for x in to_ids.encode([t or "" for t in batch.column(1).to_pylist()])]
             sizes = np.array([len(x) // to_ids.kind.itemsize for x in ids], dtype=np.int64)
             places = before + np.cumsum(sizes) - sizes

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 import re
@@ -29,6 +30,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,15 @@ from tokenizers import Tokenizer
 
 from sirenworks.llm.texts import hashed_sample, slices
 
+# White space for Python's patterns, but not for a tokenizer's.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACED = re.compile(r" \s")
+# A text cut where a byte-level tokenizer cuts it, but for pieces of letters and digits, which it cuts further.
+PIECES = re.compile(r"'[^\W_]+| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s").findall
 # Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
+# Texts that are encoded together, so that words they share are looked up once.
+ENCODED_ROWS = 2048
 SAMPLE_DOCUMENTS = 1000
 DICTIONARY_BYTES = 64 * 1024
 BLOCK_BYTES = 1 << 20
@@ -52,67 +60,90 @@ BLOCKS = (
 DOCUMENTS = "doc_id bigint, part int, start bigint, n_tokens bigint, ids binary"
 
 
+def byte_letters() -> dict[int, str]:
+    """The characters that stand for bytes in a byte-level vocabulary: visible ones for themselves, others from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return {b: chr(b if b in visible else next(hidden)) for b in range(256)}
+
+
 class Encoder:
     """Encodes texts with a tokenizer file and remembers the ids of words it has met.
 
-    A byte-level tokenizer splits a text before every single space between words, and
-    encodes the pieces on their own. So each distinct word goes through the tokenizer
-    once and a text is put together from its words. Texts with runs of white space or with one of
-    the tokenizer's added tokens, and tokenizers of other kinds, are encoded whole.
+    A byte-level tokenizer cuts a text in front of every single space between words, and between
+    letters and other marks, and encodes the pieces on their own. So each distinct word goes
+    through the tokenizer once and a text is put together from its words. Texts with runs of
+    white space or with one of the tokenizer's added tokens, and tokenizers of other kinds, are
+    encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.kind = np.dtype("<u2" if max(vocabulary.values(), default=0) < 1 << 16 else "<u4")
+        largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
+        self.kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         splitter = settings.get("pre_tokenizer") or {}
         plain = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
         self.by_word = plain and splitter.get("use_regex", True) and not settings.get("normalizer")
-        self.added = [t["content"] for t in settings.get("added_tokens") or []]
-        self.starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
-        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.words: dict[str, bytes] = {}
+        self.unusual = [*SEPARATORS, *(t["content"] for t in settings.get("added_tokens") or [])]
+        self.letters = byte_letters()
+        self.serialized = [i.to_bytes(self.kind.itemsize, "little") for i in range(largest + 1)]
+        self.words: dict[str, bytes] = {}  # as they stand after a space
+        self.pieces: dict[str, bytes] = {}
 
     def _needs_context(self, text: str) -> bool:
-        return text.endswith(" ") or SPACED.search(text) is not None or any(a in text for a in self.added)
+        return text.endswith(" ") or SPACED.search(text) is not None or any(u in text for u in self.unusual)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words as they stand after a space."""
-        edged = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
-        self.words.update(zip(edged, self._whole([" " + w for w in edged]), strict=True))
-        plain = list(words.difference(edged))
-        groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
-        joined = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
-        for group, found in zip(groups, joined, strict=True):
-            ids = np.array(found.ids, dtype=self.kind)
-            at = np.flatnonzero(self.starts_word[ids]) * self.kind.itemsize
-            raw, ends = ids.tobytes(), [*at[1:].tolist(), ids.nbytes]
-            self.words.update(zip(group, [raw[a:b] for a, b in zip(at.tolist(), ends, strict=True)], strict=True))
+    def _letters(self, letters: str) -> bytes:
+        """The ids of letters, which need no cutting, with or without a space in front."""
+        name = letters.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.serialized[t.id] for t in self.tokenizer.model.tokenize(name)])
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self.words.get(piece[1:]) if piece[0] == " " else None
+            if ids is None:
+                ids = self._letters(piece) if piece.strip(" ").isalpha() else self._whole([piece])[0]
+            self.pieces[piece] = ids
+        return ids
+
+    def _text(self, text: str) -> bytes:
+        return b"".join(map(self._piece, PIECES(text)))
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
+        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        found = lists.flatten().dictionary_encode()
+        numbers, cuts = found.indices.to_numpy().tolist(), lists.offsets.to_numpy().tolist()
+        distinct = found.dictionary.to_pylist()
+        if len(self.words) + len(self.pieces) > REMEMBERED_WORDS:
+            self.words.clear()
+            self.pieces.clear()
+        for word in distinct:
+            if word not in self.words:
+                self.words[word] = self._letters(" " + word) if word.isalpha() else self._text(" " + word)
+        ids = [self.words[word] for word in distinct]
+        return [
+            self._text(distinct[numbers[a]]) + b"".join([ids[i] for i in numbers[a + 1 : b]])
+            for a, b in itertools.pairwise(cuts)
+        ]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text."""
         if not self.by_word:
             return self._whole(texts)
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
         out: list[bytes] = [b""] * len(texts)
-        spaced = [i for i, t in enumerate(texts) if self._needs_context(t)]
-        for i, ids in zip(spaced, self._whole([texts[i] for i in spaced]), strict=True):
+        whole = [i for i, t in enumerate(texts) if self._needs_context(t)]
+        for i, ids in zip(whole, self._whole([texts[i] for i in whole]), strict=True):
+            out[i] = ids
+        rest = sorted(set(range(len(texts))).difference(whole))
+        for i, ids in zip(rest, self._by_word([texts[i] for i in rest]), strict=True):
             out[i] = ids
-        rest = sorted(set(range(len(texts))).difference(spaced))
-        pieces = [texts[i].split(" ") for i in rest]
-        heads = self._whole([p[0] for p in pieces])
-        for p in pieces:
-            del p[0]
-        self._learn(set().union(*pieces).difference(self.words))
-        for i, head, p in zip(rest, heads, pieces, strict=True):
-            out[i] = head + b"".join(map(self.words.__getitem__, p))
         return out
 
 
@@ -149,7 +180,7 @@ def encode_documents(
         if with_dictionary:
             with_dictionary.precompute_compress(level=LEVEL)
         compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=with_dictionary).compress
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_ROWS):
             ids = [x + end for x in to_ids.encode([t or "" for t in batch.column(1).to_pylist()])]
             keys = batch.column(0).to_pylist()
             parts = [0 if k is None else int(np.searchsorted(bounds, k, side="left")) for k in keys]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from sirenworks.llm import packing
+from sirenworks.llm import packing, token_store
 from tests.llm.test_operators import make_docs
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -43,3 +44,12 @@ def test_padding_fills_the_last_sequence(spark):
 
 def test_nothing_gives_no_sequence(spark):
     assert packing.pack_documents(make_docs(spark).where("false"), TOKENIZER).count() == 0
+
+
+def test_texts_put_together_from_words_equal_the_plain_encoding():
+    rng = random.Random(1)
+    parts = ["a", "B", "é", "ß", "1", "²", ",", ".", "'", "s", " ", "  ", "\n", "\t", "!", "_", "漢", "\u0301", "\u00a0", "\x1c", "<|endoftext|>", "'re"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    plain = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    found = token_store.Encoder(TOKENIZER).encode(texts)
+    assert [np.frombuffer(x, "<u2").tolist() for x in found] == [x.ids for x in plain]
