@@ -54,12 +54,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def files_stream(spark: SparkSession, schema: StructType, source_dir: str, pattern: str) -> DataFrame:
-    """Rows arriving as Parquet files in a folder, oldest file first, about ``BATCH_BYTES`` at a time."""
+def files_stream(
+    spark: SparkSession, schema: StructType, source_dir: str, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Rows arriving as Parquet files in a folder, oldest file first.
+
+    A batch takes ``files_per_batch`` files, or about ``BATCH_BYTES`` when that is not given.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
-        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .option(*limit)
         .option("latestFirst", False)
         .parquet(source_dir)
     )
