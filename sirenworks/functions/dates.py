@@ -21,7 +21,7 @@ MONTH_FIRST_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 CLOCK_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
 # What a plain string-to-date cast accepts: year, 1-2 digit month and day, then
 # optionally a time after a space or 'T'.
-LENIENT_DAY_REGEX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
+LENIENT_DAY_REGEX = r"(?s)\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?\z"
 
 
 def strict_day(c: Column | str, fmt: str = ISO_DAY_PATTERN) -> Column:
@@ -39,8 +39,8 @@ def strict_day(c: Column | str, fmt: str = ISO_DAY_PATTERN) -> Column:
 
 
 def lenient_day(c: Column | str) -> Column:
-    """The day a plain string-to-date cast gives: ``yyyy-M-d`` with an optional time."""
-    c = as_col(c)
+    """The day a plain string-to-date cast gives: ``yyyy-M-d`` with an optional time, white space around it ignored."""
+    c = F.regexp_replace(as_col(c), r"\A\s+|\s+\z", "")
     date_part = F.substring_index(F.substring_index(c, " ", 1), "T", 1)
     y = F.substring_index(date_part, "-", 1)
     m = F.substring_index(F.substring_index(date_part, "-", 2), "-", -1)
@@ -49,6 +49,11 @@ def lenient_day(c: Column | str) -> Column:
     return F.when(c.rlike(LENIENT_DAY_REGEX), F.try_to_date(text, ISO_DAY_PATTERN))
 
 
+def written_day(c: Column | str) -> Column:
+    """The day of a real date written ``yyyy-MM-dd`` or ``MM/dd/yyyy``, NULL for any other text."""
+    return F.coalesce(strict_day(c), F.when(is_month_first_date(c), F.try_to_date(as_col(c), "MM/dd/yyyy")))
+
+
 def is_month_first_date(c: Column | str) -> Column:
     """True when the text is a real date written ``MM/dd/yyyy``."""
     c = as_col(c)

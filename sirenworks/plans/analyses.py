@@ -173,7 +173,7 @@ def calls_per_week_as_written(calls: DataFrame, year: int = 2018) -> DataFrame:
     day = lenient_day("call_date")
     january = F.make_date(F.year(day), F.lit(1), F.dayofmonth(day))
     return (
-        calls.where(F.col("call_date").startswith(f"{year:04d}-") & (F.year(day) == year))
+        calls.where(F.year(day) == year)
         .groupBy(iso_week(january).alias("week"))
         .agg(F.count(F.lit(1)).alias("n_calls"))
         .orderBy(F.asc("n_calls"), F.asc("week"))
@@ -183,9 +183,9 @@ def calls_per_week_as_written(calls: DataFrame, year: int = 2018) -> DataFrame:
 CALLS_PER_WEEK_AS_WRITTEN_SQL = """
 SELECT CAST(weekofyear(make_date(year(d), 1, day(d))) AS INTEGER) AS week, count(*) AS n_calls
 FROM (
-  SELECT CASE WHEN regexp_matches(call_date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?$')
-    THEN CAST(try_strptime(regexp_extract(call_date, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1), '%Y-%m-%d') AS DATE)
-  END AS d FROM fire_calls) t
+  SELECT CASE WHEN regexp_matches(written, '(?s)^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?$')
+    THEN CAST(try_strptime(regexp_extract(written, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1), '%Y-%m-%d') AS DATE)
+  END AS d FROM (SELECT regexp_replace(call_date, '^\\s+|\\s+$', '', 'g') AS written FROM fire_calls) w) t
 WHERE year(d) = 2018 GROUP BY week ORDER BY n_calls ASC, week ASC
 """
 

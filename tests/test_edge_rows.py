@@ -74,6 +74,12 @@ def test_calls_per_week_as_written(edge):
     assert rows(A.calls_per_week_as_written(edge)) == [(2, 1), (3, 1), (5, 1), (1, 2)]
 
 
+def test_weekly_count_as_written_takes_dates_with_times(spark):
+    texts = [" 2018-07-09", "2018-7-9\t", "2018-07-09 10:00\nlate", "2018-07-09Tx", "2018-07-09Z", "2018-07-09\n10:00", "2018-02-30", "2017-07-09"]
+    df = calls_frame(spark, [{"row_id": t, "call_date": t} for t in texts])
+    assert rows(A.calls_per_week_as_written(df)) == [(2, 4)]
+
+
 def test_slowest_responses_order(edge):
     assert rows(A.slowest_responses_in_year(edge)) == [
         ("East", 12.5), ("South", 12.5), ("North", 5.25), ("North", 5.0), (None, None)
