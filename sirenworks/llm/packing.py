@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenworks.llm.texts import slices
@@ -125,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TO
     return records.where(is_whole).select("sequence_id", "ids", "pieces").unionByName(joined)
 
 
-def padded_ids(window: int = WINDOW_TOKENS, pad_id: int = 0) -> F.Column:
+def padded_ids(window: int = WINDOW_TOKENS, pad_id: int = 0) -> Column:
     """A sequence's ids filled up to the window with ``pad_id``."""
     missing = F.lit(window) - (F.length("ids") / ID_BYTES).cast("int")
     return F.concat("ids", F.expr(f"unhex(repeat('{pad_id.to_bytes(ID_BYTES, 'little').hex()}', {window}))").substr(F.lit(1), missing * ID_BYTES))

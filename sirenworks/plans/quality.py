@@ -8,7 +8,7 @@ do not match their neighborhood, clock errors and rows delivered late.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,32 +43,24 @@ FROM fire_calls WHERE {DAY} IS NULL GROUP BY call_date
 def column_profile(calls: DataFrame) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values of every column.
 
-    The columns are unpivoted to (column, value-as-text) and counted per pair
-    first, so a value repeated on many rows is combined map-side. Text forms
-    of numbers are exact (distinct floats give distinct text; NaN is one value).
+    Rows and NULLs are counted in one pass without a shuffle. For the distinct values only
+    two independent hashes of each value (96 bits) are shuffled, and repeated ones are combined before.
     """
-    spark = calls.sparkSession
     cols = calls.columns
-    long = calls.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols])
-        ).alias("kv")
-    ).select("kv.k", "kv.v")
-    pairs = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
-    per_col = pairs.groupBy("k").agg(
-        F.sum("c").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
-        F.count("v").alias("n_distinct"),
+    counts = calls.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(cols)])
+    totals = counts.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("k"), F.lit(c).alias("column_name"), F.col("rows").alias("n_rows"),
+                                    (F.col("rows") - F.col(f"c{i}")).alias("n_null")) for i, c in enumerate(cols)]))
     )
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, pos int")
-    return (
-        names.join(per_col, names.column_name == per_col.k, "left")
-        .select(
-            "column_name",
-            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-            F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
-            F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-        )
+
+    def digest(i: int, name: str) -> Column:
+        value = F.col(f"`{name}`")
+        return F.struct(F.lit(i).alias("k"), F.when(value.isNotNull(), F.xxhash64(value)).alias("a"), F.hash(value).alias("b"))
+
+    values = calls.select(F.inline(F.array(*[digest(i, c) for i, c in enumerate(cols)]))).where("a IS NOT NULL")
+    distinct = values.distinct().groupBy("k").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return totals.join(distinct, "k", "left").select(
+        "column_name", "n_rows", "n_null", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct")
     )
 
 

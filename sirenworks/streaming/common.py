@@ -71,9 +71,11 @@ def files_stream(
     )
 
 
-def calls_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet") -> DataFrame:
+def calls_stream(
+    spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """Dispatch records arriving as Parquet files in a folder."""
-    return files_stream(spark, CALLS_SCHEMA, source_dir, pattern)
+    return files_stream(spark, CALLS_SCHEMA, source_dir, pattern, files_per_batch)
 
 
 def event_time(col: str = "available_dttm"):
