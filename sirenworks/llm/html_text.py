@@ -17,14 +17,16 @@ block made one space, blocks joined by one space in page order.
 
 Defined cases: NULL and empty pages give an empty text; pages without a URL form a host of
 their own; a page that has none of its host's slots, and a host with too few pages for a
-template, are read by their own elements; a page of nothing but template texts keeps them; unclosed elements end with their parent; other
-columns are kept, except ones named like the added ones.
+template, are read by their own elements; a page of nothing but template texts keeps them; unclosed elements end with their parent or, in
+lists and tables, with the next item; repeated pages change nothing; other columns are kept, except
+ones named like the added ones or ``_host`` and ``_template``.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,6 +37,7 @@ from xxhash import xxh64_intdigest
 
 from sirenworks.llm.texts import slices
 from sirenworks.operators.joins import broadcast_if_small
+from sirenworks.session import stage
 
 # Pages a text of the template needs, and the share of a host's pages that a valid class needs.
 LEAST_PAGES, LEAST_SHARE = 10, 0.2
@@ -43,7 +46,7 @@ LEAST_TEXT_SHARE = 0.5
 # Share of link text from which a slot is a menu.
 MENU_LINKS = 0.6
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
@@ -53,6 +56,15 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
+# Elements that end when another of these begins beside them.
+ENDED_BY = {
+    "li": frozenset(("li",)), "option": frozenset(("option",)), "tr": frozenset(("tr", "td", "th")),
+    **dict.fromkeys(("td", "th"), frozenset(("td", "th"))), **dict.fromkeys(("dt", "dd"), frozenset(("dt", "dd"))),
+}
+# Elements deeper than this many levels count as part of the one at that level.
+MOST_LEVELS = 256
+# The same for elements that look set aside, within each other.
+MOST_ASIDES = 16
 ASIDE = frozenset("head nav header footer aside form button select menu dialog".split())
 # Words in an element's class, id or role that mark it as something other than the article.
 ASIDE_NAMES = re.compile(
@@ -112,6 +124,7 @@ def read_page(page: str) -> tuple[list[Block], dict[str, int]]:
     paths: dict[str, int] = {}
     # Name, path, the elements from the root to this one that look set aside, and whether one is an article.
     stack: list[tuple[str, str, tuple[int, ...], bool]] = []
+    open_names: Counter[str] = Counter()
     asides = 0
     parts: list[str] = []
     linked = links = 0
@@ -125,6 +138,11 @@ def read_page(page: str) -> tuple[list[Block], dict[str, int]]:
         parts.clear()
         linked = 0
 
+    def end_element() -> str:
+        name = stack.pop()[0]
+        open_names[name] -= 1
+        return name
+
     at = 0
     while at < len(page):
         tag = TAG.search(page, at)
@@ -152,27 +170,29 @@ def read_page(page: str) -> tuple[list[Block], dict[str, int]]:
         end_block()
         if name in VOID:
             continue
-        open_names = [x[0] for x in stack]
         if closing:
-            if name in open_names:
-                del stack[len(open_names) - 1 - open_names[::-1].index(name) :]
+            if open_names[name]:
+                while end_element() != name:
+                    pass
                 links = 0
             continue
         if stack and stack[-1][0] == "p":
-            stack.pop()
-        if name == "li" and stack and stack[-1][0] == "li":
-            stack.pop()
+            end_element()
+        while stack and stack[-1][0] in ENDED_BY.get(name, ()):
+            end_element()
         named = " ".join(sorted({b or c or d for _, b, c, d in NAMED.findall(tag[3])}))
         _, path, around, in_article = stack[-1] if stack else ("", "", (), False)
         own = (name in ASIDE and not (name == "header" and in_article)) or (
             name not in ARTICLE and name not in ("html", "body") and bool(ASIDE_NAMES.search(named))
         )
-        path = f"{path}/{name}" + (f"[{named}]" if named and name not in ("html", "body") else "")
-        paths[path] = paths.get(path, 0) + 1
-        if own:
+        if len(stack) < MOST_LEVELS:
+            path = f"{path}/{name}" + (f"[{named}]" if named and name not in ("html", "body") else "")
+            paths[path] = paths.get(path, 0) + 1
+        if own and len(around) < MOST_ASIDES:
             asides += 1
             around = (*around, asides)
         stack.append((name, path, around, in_article or name in ARTICLE))
+        open_names[name] += 1
     end_block()
     wrappers = _wrappers(found)
     if not wrappers:
@@ -219,14 +239,17 @@ def host_templates(tokens: DataFrame) -> DataFrame:
 
     ``articles`` are the slots that are article elements; ``slots`` and ``menus`` are all others.
     """
-    # Tokens with equal occurrence vectors have equal digests of (page, times).
+    # Tokens with equal occurrence vectors have equal sums of digests of (page, times), also when pages are repeated.
+    digest = F.xxhash64("page", "times")
+    halves = [F.sum(digest.bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftrightunsigned(digest, 32))]
     found = tokens.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"),
         F.max("times").alias("times"),
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
+        F.struct(*halves).alias("vector"),
         F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"),
     )
+    found = stage(found)
     plain = F.col("chars") - F.col("linked")
     whole = found.where("token = ''").select("host", F.col("pages").alias("all_pages"), plain.alias("all_plain"))
     share = F.col("pages") / F.col("all_pages")
@@ -277,7 +300,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     known = pages.withColumn("_host", host)
     keyed = known.withColumn("_page", F.xxhash64("page_id", "url"))
-    templates = host_templates(_tokens(keyed)).withColumnRenamed("host", "_host")
+    templates = stage(host_templates(_tokens(keyed)).select(F.col("host").alias("_host"), F.struct(*TEMPLATE).alias("_template")))
     joined = known.join(broadcast_if_small(templates), "_host", "left")
 
     def run(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -291,5 +314,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
             )
 
     run.__annotations__ = {"columns": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
-    text = F.arrow_udf(run, "string").asNondeterministic()("html", *TEMPLATE)
+    text = F.arrow_udf(run, "string").asNondeterministic()("html", *[F.col(f"_template.{part}") for part in TEMPLATE])
     return joined.withColumn("text", text).select(*pages.columns, "text", F.length("text").cast("bigint").alias("n_chars"))
