@@ -82,8 +82,19 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release_staged(spark: SparkSession) -> None:
-    """Delete the tables staged by this process. Frames that still read them stop working."""
-    while _staged:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staged.pop())
+def staged_so_far() -> int:
+    """How many tables this process has staged and not released, for ``release_staged``."""
+    return len(_staged)
+
+
+def release_staged(spark: SparkSession, since: int = 0, keep_last: bool = False) -> None:
+    """Delete the tables staged by this process, the first ``since`` and, if asked, the last one excepted.
+
+    Frames that still read them stop working.
+    """
+    until = len(_staged) - keep_last
+    released = _staged[since:until]
+    del _staged[since:until]
+    for name in released:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
