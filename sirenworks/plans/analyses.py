@@ -173,7 +173,9 @@ def calls_per_week_as_written(calls: DataFrame, year: int = 2018) -> DataFrame:
     day = lenient_day("call_date")
     january = F.make_date(F.year(day), F.lit(1), F.dayofmonth(day))
     return (
-        calls.where(F.year(day) == year)
+        # For the scan: the text starts with the year, or with white space, which sorts before "!".
+        calls.where(F.col("call_date").startswith(f"{year:04d}-") | (F.col("call_date") < "!"))
+        .where(F.year(day) == year)
         .groupBy(iso_week(january).alias("week"))
         .agg(F.count(F.lit(1)).alias("n_calls"))
         .orderBy(F.asc("n_calls"), F.asc("week"))
