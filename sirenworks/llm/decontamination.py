@@ -37,7 +37,7 @@ SAMPLED = 8
 # Words of training text in one shard.
 SHARD_WORDS = 400_000
 # Benchmark text that is searched for at a time; every task holds its phrases, some 50 times as much.
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 
 SPANS = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
 SPANS_TYPE = "array<struct<from: bigint, to: bigint>>"
