@@ -1,25 +1,22 @@
-"""Streams of the units' status messages: a live board of all units, and alerts for units that fall silent.
-
-Run them in a session whose time zone is UTC, so that the messages' times are taken as recorded.
-"""
+"""Streams of the units' status messages: a live board of all units, and alerts for units that fall silent."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.window import Window
 
 from sirenworks.plans.units import status_name
-from sirenworks.streaming.common import StreamPaths, files_stream, read_or_empty, run_to_end, use_rocksdb_state
+from sirenworks.streaming.common import StreamPaths, files_stream, read_or_empty, run_to_end, write_batch
 
 MESSAGES = "message_id bigint, call_number bigint, unit_id string, status string, status_ts timestamp_ntz, received_ts timestamp_ntz"
 BOARD = "unit_id string, status string, call_number bigint, status_ts timestamp_ntz, message_id bigint"
-ALERTS = "call_number bigint, unit_id string, silent_since timestamp, alert_ts timestamp, status string"
+ALERTS = "call_number bigint, unit_id string, silent_since timestamp_ntz, alert_ts timestamp_ntz, status string"
 # Of a dispatch: when it was last heard of, whether that silence was told, and its latest status.
-DISPATCH_STATE = "last_heard timestamp, told boolean, status_ts timestamp, message_id bigint, status string"
+DISPATCHES = (
+    "call_number bigint, unit_id string, last_heard timestamp_ntz, told boolean, status_ts timestamp_ntz, message_id bigint, status string,"
+    " silent boolean, last boolean"
+)
 
 
 def messages_stream(spark: SparkSession, source_dir: str, pattern: str, files_per_batch: int) -> DataFrame:
@@ -37,7 +34,7 @@ def latest_status(messages: DataFrame) -> DataFrame:
 
 
 def unit_status_board_stream(
-    spark: SparkSession, source_dir: str, base: str, pattern: str = "*.parquet", files_per_batch: int = 1000
+    spark: SparkSession, source_dir: str, base: str, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> StreamPaths:
     """Merge every micro-batch into a stored board with one row per unit.
 
@@ -78,61 +75,65 @@ WHERE place = 1
 """
 
 
-def follow_dispatch(limit: pd.Timedelta):
-    """State update of one dispatch: yields an alert when it has not been heard of for ``limit``."""
-
-    def alert(key: tuple, heard: pd.Timestamp, status: str | None) -> Iterator[pd.DataFrame]:
-        if status is not None and status != "available":
-            row = {"call_number": key[0], "unit_id": key[1], "silent_since": heard, "alert_ts": heard + limit, "status": status}
-            yield pd.DataFrame([row])
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        heard, told, *latest = state.get if state.exists else (None, True, None, None, None)
-        if state.hasTimedOut:
-            yield from alert(key, heard, latest[2])
-            state.update((heard, True, *latest))
-            return
-        for row in pd.concat(list(batches)).sort_values("received_ts").itertuples():
-            if not told and row.received_ts - heard > limit:
-                yield from alert(key, heard, latest[2])
-            heard, told = row.received_ts, False
-            if row.status is not None and (latest[0] is None or (row.status_ts, row.message_id) > (latest[0], latest[1])):
-                latest = [row.status_ts, row.message_id, row.status]
-        # The watermark trails the newest message by a millisecond, so one came after the limit.
-        deadline = int((heard + limit).timestamp() * 1000)
-        told = deadline <= state.getCurrentWatermarkMs()
-        if told:
-            yield from alert(key, heard, latest[2])
-        else:
-            state.setTimeoutTimestamp(deadline)
-        state.update((heard, told, *latest))
-
-    return follow
+def silences(known: DataFrame, news: DataFrame, newest: Column, minutes: int) -> DataFrame:
+    """The last state of each dispatch, and each moment after which it was not heard of for ``minutes``.
+
+    ``known`` holds the states before the messages ``news``, and ``newest`` is the latest time at which any
+    message was received. ``silent`` marks silences that were not told before, ``last`` the new states.
+    """
+    latest = F.when(F.col("status").isNotNull(), F.struct("status_ts", "message_id", "status"))
+    dispatch = ["call_number", "unit_id"]
+    heard = known.select(*dispatch, "last_heard", "told", latest.alias("latest")).unionByName(
+        news.select(*dispatch, F.col("received_ts").alias("last_heard"), F.lit(False).alias("told"), latest.alias("latest"))
+    )
+    moments = heard.groupBy(*dispatch, "last_heard").agg(F.max("told").alias("told"), F.max("latest").alias("latest"))
+    in_order = Window.partitionBy(*dispatch).orderBy("last_heard")
+    followed = moments.select(
+        *dispatch, "last_heard", "told",
+        F.max("latest").over(in_order).alias("latest"),
+        F.lead("last_heard").over(in_order).alias("next_heard"),
+    )
+    over = F.coalesce("next_heard", newest) > F.col("last_heard") + F.make_dt_interval(mins=F.lit(minutes))
+    return followed.select(
+        *dispatch, "last_heard", (F.col("told") | over).alias("told"), "latest.*",
+        (over & ~F.col("told")).alias("silent"), F.col("next_heard").isNull().alias("last"),
+    ).where("silent OR last")
+
+
+def _silence(minutes: int) -> list[Column]:
+    heard = F.col("last_heard")
+    return [heard.alias("silent_since"), (heard + F.make_dt_interval(mins=F.lit(minutes))).alias("alert_ts")]
 
 
 def silent_units_stream(
-    spark: SparkSession, source_dir: str, base: str, minutes: int = 60, pattern: str = "*.parquet", files_per_batch: int = 1000
+    spark: SparkSession, source_dir: str, base: str, minutes: int = 60, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> StreamPaths:
     """One alert, written exactly once, whenever a unit on a call sends nothing for ``minutes``.
 
-    Messages arrive in the order in which they were received. A timer in each dispatch's state runs
-    out once messages received later than its limit have come in; a message that ends the silence
-    afterwards withdraws no alert. Units that were last available again raise none.
+    Messages arrive in the order in which they were received; those received before the newest one of
+    earlier batches are too late and dropped. A silence is told once a message received after its
+    limit has come in; a message that ends the silence afterwards withdraws no alert. Units that were
+    last available again raise none. Two copies of the dispatches' states take turns, as those of the
+    board do, so a replayed batch writes the same alerts and states again.
     """
-    use_rocksdb_state(spark)
     paths = StreamPaths(base)
-    times = [F.col(c).cast("timestamp").alias(c) for c in ("status_ts", "received_ts")]
-    messages = messages_stream(spark, source_dir, pattern, files_per_batch).select(
-        "call_number", "unit_id", "message_id", status_name().alias("status"), *times
-    )
-    alerts = (
-        messages.withWatermark("received_ts", "1 millisecond")
-        .groupBy("call_number", "unit_id")
-        .applyInPandasWithState(follow_dispatch(pd.Timedelta(minutes=minutes)), ALERTS, DISPATCH_STATE, "append", "EventTimeTimeout")
-    )
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = read_or_empty(spark, f"{base}/dispatches/copy_{(batch_id + 1) % 2}", DISPATCHES).where("last")
+        before = known.agg(F.max("last_heard")).first()[0]
+        news = batch.withColumn("status", status_name())
+        if before is not None:
+            news = news.where(F.col("received_ts") >= F.lit(before))
+        newest = news.agg(F.max("received_ts")).first()[0] or before
+        copy = f"{base}/dispatches/copy_{batch_id % 2}"
+        silences(known, news, F.lit(newest).cast("timestamp_ntz"), minutes).write.mode("overwrite").parquet(copy)
+        alerts = spark.read.schema(DISPATCHES).parquet(copy).where("silent AND status != 'available'")
+        write_batch(alerts.select("call_number", "unit_id", *_silence(minutes), "status"), paths.sink, batch_id)
+
     query = (
-        alerts.writeStream.format("parquet")
-        .option("path", paths.sink)
+        messages_stream(spark, source_dir, pattern, files_per_batch)
+        .writeStream.foreachBatch(follow)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -142,13 +143,8 @@ def silent_units_stream(
 
 
 def silent_units_result(spark: SparkSession, base: str) -> DataFrame:
-    """All alerts so far, with times as recorded."""
-
-    def recorded(name: str) -> Column:
-        return F.col(name).cast("timestamp_ntz").alias(name)
-
-    alerts = read_or_empty(spark, StreamPaths(base).sink, ALERTS)
-    return alerts.select("call_number", "unit_id", recorded("silent_since"), recorded("alert_ts"), "status")
+    """All alerts so far."""
+    return read_or_empty(spark, StreamPaths(base).sink, ALERTS).select("call_number", "unit_id", "silent_since", "alert_ts", "status")
 
 
 SILENT_UNITS_SQL = """

@@ -44,3 +44,10 @@ def test_a_replayed_batch_changes_nothing(spark, odd, scratch):
             source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, source.suffix("_old"))
     ok, msg = same_bag(found, before)
     assert ok, msg
+
+
+def test_silences_need_no_python_worker(spark, odd):
+    # A Python call for each dispatch took most of the time.
+    known = spark.createDataFrame([], units.DISPATCHES)
+    found = units.silences(known, read_messages(spark, odd), F.lit("2030-01-01").cast("timestamp_ntz"), 60)
+    assert "Python" not in found._jdf.queryExecution().toString() and "Pandas" not in found._jdf.queryExecution().toString()
