@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sirenworks.schema import CALL_COLUMNS, SOURCE_SCHEMA
 
 NULL_TEXT = "\\N"
+# Compressed files are not read in splits, so their length is bounded.
+ROWS_PER_FILE = 1_000_000
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -41,10 +43,12 @@ def csv_infer_schema(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_calls_csv(calls: DataFrame, path: str) -> None:
-    """Write calls as CSV files with the source header names."""
+    """Write calls as compressed CSV files with the source header names."""
     (
         calls.select(*[F.col(name).alias(src) for src, name, _ in CALL_COLUMNS])
         .write.mode("overwrite")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -144,3 +144,9 @@ def test_inferred_schema_of_written_calls(spark, sf001, scratch):
     found = dict(csv_infer_schema(spark, path).dtypes)
     wanted = {"CallNumber": "int", "UnitID": "string", "ALSUnit": "boolean", "Delay": "double", "CallDate": "string", "NumAlarms": "int"}
     assert {c: found[c] for c in wanted} == wanted
+
+
+def test_written_csv_files_are_compressed(spark, sf001, scratch):
+    write_calls_csv(read_calls(spark, sf001), f"{scratch}/packed_csv")
+    back = csv_scan(spark, f"{scratch}/packed_csv")
+    assert back.count() == read_calls(spark, sf001).count() and all(f.endswith(".csv.gz") for f in back.inputFiles())
