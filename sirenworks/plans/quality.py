@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from sirenworks.functions.common import with_parsed
 from sirenworks.functions.dates import clock_timestamp, is_month_first_date, strict_day
 from sirenworks.functions.text import collapsed, normal_form
-from sirenworks.operators.grouping import most_common
+from sirenworks.operators.grouping import count_copies, most_common
 from sirenworks.operators.joins import broadcast_if_small
 from sirenworks.plans.sql_fragments import DAY, collapsed as collapsed_sql, normal
 from sirenworks.schema import CALL_FIELDS
@@ -80,7 +80,7 @@ DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM fire_calls"
 
 def conflicting_row_versions(calls: DataFrame) -> DataFrame:
     """Records (row_id) delivered in two or more distinct versions, with versions and rows."""
-    versions = calls.groupBy(*calls.columns).agg(F.count(F.lit(1)).alias("_c"))
+    versions = count_copies(calls, "_c")
     return (
         versions.groupBy("row_id")
         .agg(F.count(F.lit(1)).alias("n_versions"), F.sum("_c").alias("n_rows"))

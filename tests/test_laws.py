@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sirenworks.operators import grouping
 from sirenworks.plans import analyses as A
 from sirenworks.plans import calls as C
 from sirenworks.plans import quality as Q
@@ -62,3 +63,13 @@ def test_column_profile_rows_agree(calls):
     prof = Q.column_profile(calls)
     assert prof.count() == 28
     assert {r[0] for r in prof.select("n_rows").distinct().collect()} == {calls.count()}
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_only_rows_with_copies_are_shuffled_whole(spark, monkeypatch, few):
+    monkeypatch.setattr(grouping, "FEW_HASHES", few)
+    # Made-up rows; the first two differ only in which column is NULL.
+    rows = [(None, "a", 1.0), ("a", None, 1.0), ("b", "b", float("nan")), ("b", "b", float("nan")), ("c", "c", 0.0)]
+    found = grouping.count_copies(spark.createDataFrame(rows, "x string, y string, z double"), "n")
+    assert sorted((str(r.x), str(r.y), r.n) for r in found.collect()) == [("None", "a", 1), ("a", "None", 1), ("b", "b", 2), ("c", "c", 1)]
+    assert ("LeftAnti" in found._jdf.queryExecution().toString()) == (few > 0)
