@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sirenworks.functions.common import usable_delay
 from sirenworks.functions.dates import strict_day
+from sirenworks.operators.grouping import count_copies
 from sirenworks.sources.tables import on_calls
 
 # HyperLogLog++ relative standard deviation for distinct-count estimates.
@@ -69,7 +70,7 @@ def stratified_sample_calls(calls: DataFrame, fraction: float = 0.1, seed: int =
     the rows and the seed, wherever they are stored and however Spark splits them.
     """
     cols = calls.columns
-    counted = calls.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = count_copies(calls, "_copies")
     copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_i"))
     u = _unit_hash(*[F.col(f"`{c}`") for c in cols], F.col("_i"), F.lit(seed))
     return copies.where(u < fraction).select(*cols)
