@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sirenworks.functions.common import usable_delay
 from sirenworks.functions.dates import strict_day
 from sirenworks.operators import catalog
+from sirenworks.operators.grouping import count_copies
 from sirenworks.operators.joins import broadcast_if_small
 from sirenworks.operators.ordered import following
 from sirenworks.plans.sql_fragments import DAY
@@ -47,7 +48,7 @@ def record_versions(calls: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumnRenamed("update_ts", "valid_from")
     )
     ended = changes.groupBy("row_id").agg(F.min("update_ts").alias("valid_to"))
-    stored = select_calls(calls).distinct().join(ended, "row_id", "left")
+    stored = count_copies(select_calls(calls), "copies").drop("copies").join(ended, "row_id", "left")
     stored = stored.withColumn("valid_from", F.lit(None).cast(ended.schema["valid_to"].dataType))
     return stored.select(VERSION_FIELDS).unionByName(upserts.select(VERSION_FIELDS))
 
