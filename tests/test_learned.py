@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sirenworks.plans import calls as C
 from sirenworks.plans import geo as G
@@ -119,3 +120,11 @@ def test_incident_groups_match_union_find(calls):
         groups.setdefault(find(cn), []).append(cn)
     expected = {m: (min(g), len(g)) for g in groups.values() for m in g}
     assert got == expected
+
+
+def test_training_rows_are_spread_over_tasks(calls, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 1000)
+    rows = M.with_features(calls).withColumn("label", F.lit(1.0))
+    spread = M.training_rows(rows)
+    assert spread.rdd.getNumPartitions() >= rows.count() / 1000
+    assert spread.count() == rows.count()
