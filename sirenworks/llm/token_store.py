@@ -43,10 +43,10 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACED = re.compile(r" \s")
 # A text cut where a byte-level tokenizer cuts it, but for pieces of letters and digits, which it cuts further.
 PIECES = re.compile(r"'[^\W_]+| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s").findall
-# Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-# Texts that are encoded together, so that words they share are looked up once.
-ENCODED_ROWS = 2048
+# Words met before a Python worker forgets those that it has not met since as many others.
+REMEMBERED_WORDS = 100_000
+# Characters of text that are encoded together, so that words they share are looked up once.
+ENCODED_CHARACTERS = 1 << 21
 SAMPLE_DOCUMENTS = 1000
 DICTIONARY_BYTES = 64 * 1024
 BLOCK_BYTES = 1 << 20
@@ -72,9 +72,10 @@ class Encoder:
 
     A byte-level tokenizer cuts a text in front of every single space between words, and between
     letters and other marks, and encodes the pieces on their own. So each distinct word goes
-    through the tokenizer once and a text is put together from its words. Texts with runs of
-    white space or with one of the tokenizer's added tokens, and tokenizers of other kinds, are
-    encoded whole.
+    through the tokenizer once and a text is put together from its words. Words that have not
+    come up for long are forgotten, so memory does not grow with the vocabulary of the texts.
+    Texts with runs of white space or with one of the tokenizer's added tokens, and tokenizers
+    of other kinds, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -90,7 +91,8 @@ class Encoder:
         self.letters = byte_letters()
         self.serialized = [i.to_bytes(self.kind.itemsize, "little") for i in range(largest + 1)]
         self.words: dict[str, bytes] = {}  # as they stand after a space
-        self.pieces: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}  # that follow no space
 
     def _needs_context(self, text: str) -> bool:
         return text.endswith(" ") or SPACED.search(text) is not None or any(u in text for u in self.unusual)
@@ -101,16 +103,20 @@ class Encoder:
 
     def _letters(self, letters: str) -> bytes:
         """The ids of letters, which need no cutting, with or without a space in front."""
-        name = letters.encode().decode("latin-1").translate(self.letters)
+        if letters.isascii():  # these stand for themselves, but for the space
+            name = letters.replace(" ", self.letters[ord(" ")])
+        else:
+            name = letters.encode().decode("latin-1").translate(self.letters)
         return b"".join([self.serialized[t.id] for t in self.tokenizer.model.tokenize(name)])
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
+        known, name = (self.words, piece[1:]) if piece[0] == " " else (self.pieces, piece)
+        ids = known.get(name)
         if ids is None:
-            ids = self.words.get(piece[1:]) if piece[0] == " " else None
+            ids = self.older_words.get(name) if known is self.words else None
             if ids is None:
                 ids = self._letters(piece) if piece.strip(" ").isalpha() else self._whole([piece])[0]
-            self.pieces[piece] = ids
+            known[name] = ids
         return ids
 
     def _text(self, text: str) -> bytes:
@@ -121,12 +127,16 @@ class Encoder:
         found = lists.flatten().dictionary_encode()
         numbers, cuts = found.indices.to_numpy().tolist(), lists.offsets.to_numpy().tolist()
         distinct = found.dictionary.to_pylist()
-        if len(self.words) + len(self.pieces) > REMEMBERED_WORDS:
-            self.words.clear()
-            self.pieces.clear()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.older_words = {}, self.words
+        if len(self.pieces) > REMEMBERED_WORDS:
+            self.pieces = {}
         for word in distinct:
             if word not in self.words:
-                self.words[word] = self._letters(" " + word) if word.isalpha() else self._text(" " + word)
+                ids = self.older_words.get(word)
+                if ids is None:
+                    ids = self._letters(" " + word) if word.isalpha() else self._text(" " + word)
+                self.words[word] = ids
         ids = [self.words[word] for word in distinct]
         return [
             self._text(distinct[numbers[a]]) + b"".join([ids[i] for i in numbers[a + 1 : b]])
@@ -142,8 +152,11 @@ class Encoder:
         for i, ids in zip(whole, self._whole([texts[i] for i in whole]), strict=True):
             out[i] = ids
         rest = sorted(set(range(len(texts))).difference(whole))
-        for i, ids in zip(rest, self._by_word([texts[i] for i in rest]), strict=True):
-            out[i] = ids
+        ends = list(itertools.accumulate(len(texts[i]) for i in rest))
+        for _, group in itertools.groupby(zip(rest, ends, strict=True), lambda x: x[1] // ENCODED_CHARACTERS):
+            some = [i for i, _ in group]
+            for i, ids in zip(some, self._by_word([texts[i] for i in some]), strict=True):
+                out[i] = ids
         return out
 
 
@@ -180,7 +193,7 @@ def encode_documents(
         if with_dictionary:
             with_dictionary.precompute_compress(level=LEVEL)
         compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=with_dictionary).compress
-        for batch in slices(batches, ENCODED_ROWS):
+        for batch in slices(batches):
             ids = [x + end for x in to_ids.encode([t or "" for t in batch.column(1).to_pylist()])]
             keys = batch.column(0).to_pylist()
             parts = [0 if k is None else int(np.searchsorted(bounds, k, side="left")) for k in keys]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -53,3 +54,22 @@ def test_texts_put_together_from_words_equal_the_plain_encoding():
     plain = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
     found = token_store.Encoder(TOKENIZER).encode(texts)
     assert [np.frombuffer(x, "<u2").tolist() for x in found] == [x.ids for x in plain]
+
+
+def test_an_encoder_forgets_words_that_do_not_come_up_again():
+    def texts(n: int) -> list[str]:
+        # Made-up words, other ones for every n.
+        letters = "abcdefghijklmnopqrst"
+        return [" ".join(letters[n] + "".join(letters[i // 20**k % 20] for k in range(4)) for i in range(a, a + 1000)) for a in range(0, 20_000, 1000)]
+
+    encoder = token_store.Encoder(TOKENIZER)
+    first = encoder.encode(texts(0))
+    tracemalloc.start()
+    try:
+        for n in range(1, 20):
+            encoder.encode(texts(n))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 32 << 20
+    assert encoder.encode(texts(0)) == first
