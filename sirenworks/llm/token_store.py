@@ -43,8 +43,12 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACED = re.compile(r" \s")
 # A text cut where a byte-level tokenizer cuts it, but for pieces of letters and digits, which it cuts further.
 PIECES = re.compile(r"'[^\W_]+| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s").findall
-# Words met before a Python worker forgets those that it has not met since as many others.
-REMEMBERED_WORDS = 100_000
+# Stands where a text is cut, and is in no text that is: a separator.
+CUT = SEPARATORS[0]
+# Where a byte-level tokenizer always cuts, besides in front of a space: after letters, and between a single line break and letters.
+CUTS = (r"(\pL)([\t-\r!-@\[-`{-~])", r"([!-~]\n)(\pL)")
+# Pieces met before a Python worker forgets those that it has not met since as many others.
+REMEMBERED_PIECES = 150_000
 # Characters of text that are encoded together, so that words they share are looked up once.
 ENCODED_CHARACTERS = 1 << 21
 SAMPLE_DOCUMENTS = 1000
@@ -68,31 +72,37 @@ def byte_letters() -> dict[int, str]:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file and remembers the ids of words it has met.
+    """Encodes texts with a tokenizer file and remembers the ids of pieces it has met.
 
     A byte-level tokenizer cuts a text in front of every single space between words, and between
-    letters and other marks, and encodes the pieces on their own. So each distinct word goes
-    through the tokenizer once and a text is put together from its words. Words that have not
-    come up for long are forgotten, so memory does not grow with the vocabulary of the texts.
-    Texts with runs of white space or with one of the tokenizer's added tokens, and tokenizers
-    of other kinds, are encoded whole.
+    letters and other marks, and encodes the pieces on their own. So each distinct piece goes
+    through the tokenizer once, together with the other new ones, and a text is put together
+    from its pieces. Pieces that have not come up for long are forgotten, so memory does not
+    grow with the vocabulary of the texts. Texts with runs of white space or with one of the
+    tokenizer's added tokens, and tokenizers of other kinds, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        largest = max(vocabulary.values(), default=0)
         self.kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
-        splitter = settings.get("pre_tokenizer") or {}
+        splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
         plain = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
-        self.by_word = plain and splitter.get("use_regex", True) and not settings.get("normalizer")
-        self.unusual = [*SEPARATORS, *(t["content"] for t in settings.get("added_tokens") or [])]
+        marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
         self.letters = byte_letters()
-        self.serialized = [i.to_bytes(self.kind.itemsize, "little") for i in range(largest + 1)]
-        self.words: dict[str, bytes] = {}  # as they stand after a space
-        self.older_words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}  # that follow no space
+        self.by_piece = (
+            plain and splitter.get("use_regex", True) and not settings.get("normalizer")
+            and not marked and vocabulary.keys() >= set(self.letters.values())
+        )
+        self.unusual = [*SEPARATORS, *(t["content"] for t in settings.get("added_tokens") or [])]
+        self.uncut = Tokenizer(self.tokenizer.model)  # takes pieces as they are
+        self.sizes = np.zeros(largest + 1, dtype=np.int64)  # of each token in bytes
+        self.sizes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        self.pieces: dict[str, bytes] = {}
+        self.older_pieces: dict[str, bytes] = {}
 
     def _needs_context(self, text: str) -> bool:
         return text.endswith(" ") or SPACED.search(text) is not None or any(u in text for u in self.unusual)
@@ -101,51 +111,57 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]
 
-    def _letters(self, letters: str) -> bytes:
-        """The ids of letters, which need no cutting, with or without a space in front."""
-        if letters.isascii():  # these stand for themselves, but for the space
-            name = letters.replace(" ", self.letters[ord(" ")])
-        else:
-            name = letters.encode().decode("latin-1").translate(self.letters)
-        return b"".join([self.serialized[t.id] for t in self.tokenizer.model.tokenize(name)])
-
-    def _piece(self, piece: str) -> bytes:
-        known, name = (self.words, piece[1:]) if piece[0] == " " else (self.pieces, piece)
-        ids = known.get(name)
-        if ids is None:
-            ids = self.older_words.get(name) if known is self.words else None
-            if ids is None:
-                ids = self._letters(piece) if piece.strip(" ").isalpha() else self._whole([piece])[0]
-            known[name] = ids
-        return ids
+    def _named(self, piece: str) -> str:
+        """A piece in the vocabulary's letters, one for each byte."""
+        if piece.isascii():  # letters stand for themselves, but the space in front does not
+            return piece.replace(" ", self.letters[ord(" ")])
+        return piece.encode().decode("latin-1").translate(self.letters)
+
+    def _letters(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces of letters, which need no cutting, with or without a space in front."""
+        names = [self._named(p) for p in pieces]
+        (found,) = self.uncut.encode_batch_fast([names], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, dtype=self.kind)
+        # Tokens and pieces cover the same bytes, so a piece ends where one of its tokens does.
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(n) for n in names])) + 1
+        cuts, raw = [0, *(ends * self.kind.itemsize).tolist()], ids.tobytes()
+        return [raw[a:b] for a, b in itertools.pairwise(cuts)]
 
     def _text(self, text: str) -> bytes:
-        return b"".join(map(self._piece, PIECES(text)))
-
-    def _by_word(self, texts: list[str]) -> list[bytes]:
-        lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        """The ids of a text of several pieces."""
+        out = []
+        for piece in PIECES(text):
+            if piece not in self.pieces:
+                letters = piece.strip(" ").isalpha()
+                (self.pieces[piece],) = self._letters([piece]) if letters else self._whole([piece])
+            out.append(self.pieces[piece])
+        return b"".join(out)
+
+    def _by_piece(self, texts: list[str]) -> list[bytes]:
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces, self.older_pieces = {}, self.pieces
+        marked = pc.replace_substring(pa.array(texts, pa.large_string()), " ", f"{CUT} ")
+        for pattern in CUTS:
+            marked = pc.replace_substring_regex(marked, pattern, rf"\1{CUT}\2")
+        lists = pc.split_pattern(marked, CUT)
         found = lists.flatten().dictionary_encode()
-        numbers, cuts = found.indices.to_numpy().tolist(), lists.offsets.to_numpy().tolist()
-        distinct = found.dictionary.to_pylist()
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.older_words = {}, self.words
-        if len(self.pieces) > REMEMBERED_WORDS:
-            self.pieces = {}
-        for word in distinct:
-            if word not in self.words:
-                ids = self.older_words.get(word)
-                if ids is None:
-                    ids = self._letters(" " + word) if word.isalpha() else self._text(" " + word)
-                self.words[word] = ids
-        ids = [self.words[word] for word in distinct]
-        return [
-            self._text(distinct[numbers[a]]) + b"".join([ids[i] for i in numbers[a + 1 : b]])
-            for a, b in itertools.pairwise(cuts)
-        ]
+        pieces = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids, new = list(map(self.pieces.get, pieces)), []
+        for i in [i for i, x in enumerate(ids) if x is None]:
+            piece = pieces[i]
+            known = self.older_pieces.get(piece)
+            if known is None and piece.lstrip(" ").isalpha():
+                new.append(i)
+                continue
+            ids[i] = self.pieces[piece] = self._text(piece) if known is None else known
+        for i, x in zip(new, self._letters([pieces[i] for i in new]), strict=True):
+            ids[i] = self.pieces[pieces[i]] = x
+        ordered = pa.array(ids, pa.large_binary()).take(found.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ordered), pa.scalar(b"", ordered.type)).to_pylist()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of each text."""
-        if not self.by_word:
+        if not self.by_piece:
             return self._whole(texts)
         out: list[bytes] = [b""] * len(texts)
         whole = [i for i, t in enumerate(texts) if self._needs_context(t)]
@@ -155,7 +171,7 @@ class Encoder:
         ends = list(itertools.accumulate(len(texts[i]) for i in rest))
         for _, group in itertools.groupby(zip(rest, ends, strict=True), lambda x: x[1] // ENCODED_CHARACTERS):
             some = [i for i, _ in group]
-            for i, ids in zip(some, self._by_word([texts[i] for i in some]), strict=True):
+            for i, ids in zip(some, self._by_piece([texts[i] for i in some]), strict=True):
                 out[i] = ids
         return out
 

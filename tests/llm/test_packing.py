@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import tracemalloc
@@ -73,3 +74,18 @@ def test_an_encoder_forgets_words_that_do_not_come_up_again():
         tracemalloc.stop()
     assert held < 32 << 20
     assert encoder.encode(texts(0)) == first
+
+
+def test_words_are_remembered_without_their_marks():
+    # Made-up words, each with every mark and in front of every other word on the next line.
+    words = ["".join(w) for w in itertools.product("abcde", repeat=3)]
+    texts = [" ".join(f"{w}{mark}\n{v.title()}" for v in words) for w in words for mark in ".,!"]
+    encoder = token_store.Encoder(TOKENIZER)
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 1 << 20
