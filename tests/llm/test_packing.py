@@ -89,3 +89,12 @@ def test_words_are_remembered_without_their_marks():
     finally:
         tracemalloc.stop()
     assert held < 1 << 20
+
+
+def test_lines_and_marks_are_cut_as_the_tokenizer_cuts_them():
+    rng = random.Random(7)
+    parts = ["the", "Hash", "ßen", "42", "½", ".", "'ll", " ", " ", "\n", "\r\n", "\v", "\u2028", "\u3000", "{", "ไทย", "नमस्ते", "ʰ", "\x00", "’"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000)]
+    plain = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    found = token_store.Encoder(TOKENIZER).encode(texts)
+    assert [np.frombuffer(x, "<u2").tolist() for x in found] == [x.ids for x in plain]
